@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,9 +35,15 @@ def shared_dir(spark: SparkSession) -> str:
     if opt.isDefined():
         return opt.get()
     value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
-    return value
+    if value:
+        spark.sparkContext.setCheckpointDir(value)
+        return value
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a fresh local folder serves.
+        value = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(value)
+        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
