@@ -8,12 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "kinlog") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "kinlog",
+                  driver_memory: str = "8g") -> SparkSession:
     """A session tuned for these jobs: AQE on, UTC session zone, UI off."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -49,3 +51,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/kinlog-runs/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Cut a shared lineage: write ``df`` to the checkpoint folder and read it back (eager).
+
+    Used where one intermediate table feeds several rules, so it is computed
+    once and survives executor loss without recomputing its whole lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
