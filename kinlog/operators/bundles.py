@@ -469,3 +469,70 @@ def audit_fact_lineage(analyzed: DataFrame) -> DataFrame:
         .join(ev, ["bundle_id", "source_id"], "left_anti") \
         .select("bundle_id", "fact_id", F.lit("unknown-source").alias("rule"))
     return dup.unionByName(prefix).unionByName(no_method).unionByName(unknown)
+
+
+def _parsed_bundle_ids(bundles: DataFrame) -> DataFrame:
+    return bundles.where(F.coalesce(F.schema_of_variant(jsonv.parse(F.col("body"))).startswith("OBJECT"),
+                                    F.lit(False))).select("bundle_id").distinct()
+
+
+def resource_type_counts(entries: DataFrame) -> DataFrame:
+    """Entries per (resource type, declared profile) of each parseable bundle; profile NULL when none."""
+    e = entries.where("parse_ok AND entry_pos IS NOT NULL").select(
+        "bundle_id", "resource_type",
+        F.explode_outer(jsonv.get(F.col("resource"), "$.meta.profile", "array<string>")).alias("profile"))
+    return e.groupBy("bundle_id", "resource_type", "profile").agg(F.count(F.lit(1)).alias("n"))
+
+
+def validate_collections(entries: DataFrame) -> DataFrame:
+    """Collection rules: non-empty, supported types, unique identities, all four types, subjects resolving."""
+    parsed = entries.where("parse_ok")
+    e = parsed.where(F.col("entry_pos").isNotNull()).withColumn("identity", identity())
+    empty = parsed.groupBy("bundle_id").agg(F.count("entry_pos").alias("_n")).where(F.col("_n") == 0) \
+        .select("bundle_id", F.lit("empty").alias("rule"), F.lit(None).cast("string").alias("detail"))
+    unsupported = e.where(~F.coalesce(F.col("resource_type").isin(SUPPORTED_TYPES), F.lit(False))).select(
+        "bundle_id", F.lit("unsupported-type").alias("rule"), F.col("resource_type").alias("detail"))
+    w = Window.partitionBy("bundle_id", "identity").orderBy("entry_pos")
+    dup = e.withColumn("_n", F.row_number().over(w)).where(F.col("_n") > 1).select(
+        "bundle_id", F.lit("duplicate-identity").alias("rule"), F.col("identity").alias("detail"))
+    present = e.groupBy("bundle_id").agg(F.collect_set("resource_type").alias("_types"))
+    missing = present.select("bundle_id", F.explode(F.array_except(
+        F.array(*[F.lit(t) for t in SUPPORTED_TYPES]), F.col("_types"))).alias("detail")) \
+        .select("bundle_id", F.lit("missing-type").alias("rule"), "detail")
+    patients = e.where(F.col("resource_type") == "Patient").select(
+        "bundle_id", F.explode(F.array_compact(F.array(F.concat(F.lit("Patient/"), F.col("resource_id")),
+                                                       F.col("full_url")))).alias("subject_reference")).distinct()
+    refs = e.where((F.col("resource_type") != "Patient") & F.col("subject_reference").isNotNull()) \
+        .select("bundle_id", "subject_reference").distinct()
+    unresolved = refs.join(patients, ["bundle_id", "subject_reference"], "left_anti").select(
+        "bundle_id", F.lit("unresolved-subject").alias("rule"), F.col("subject_reference").alias("detail"))
+    return empty.unionByName(unsupported).unionByName(dup).unionByName(missing).unionByName(unresolved)
+
+
+def validate_transactions(bundles: DataFrame, entries: DataFrame, references: DataFrame) -> DataFrame:
+    """Transaction-bundle rule violations: ``(bundle_id, entry_pos, rule)``; entry_pos NULL for bundle rules."""
+    unparsed = bundles.join(_parsed_bundle_ids(bundles), "bundle_id", "left_anti").select(
+        "bundle_id", F.lit(None).cast("int").alias("entry_pos"), F.lit("unparseable").alias("rule"))
+    parsed = entries.where("parse_ok")
+    heads = parsed.groupBy("bundle_id").agg(F.first("bundle_type").alias("_type"), F.count("entry_pos").alias("_n"))
+    bundle_rules = heads.select("bundle_id", F.explode(F.array_compact(F.array(
+        F.when(~F.coalesce(F.col("_type") == "transaction", F.lit(False)), F.lit("type")),
+        F.when(F.col("_n") == 0, F.lit("no-entries"))))).alias("rule")) \
+        .select("bundle_id", F.lit(None).cast("int").alias("entry_pos"), "rule")
+    e = parsed.where(F.col("entry_pos").isNotNull()).withColumn("identity", identity())
+    wu = Window.partitionBy("bundle_id", "full_url").orderBy("entry_pos")
+    wi = Window.partitionBy("bundle_id", "identity").orderBy("entry_pos")
+    e = e.withColumn("_url_n", F.row_number().over(wu)).withColumn("_id_n", F.row_number().over(wi))
+    request_ok = (F.col("request_method") == "PUT") & (
+        F.col("request_url") == F.concat_ws("/", "resource_type", "resource_id"))
+    entry_rules = e.select("bundle_id", "entry_pos", F.explode(F.array_compact(F.array(
+        F.when(~F.coalesce(F.col("full_url").startswith("urn:uuid:"), F.lit(False)) | (F.col("_url_n") > 1),
+               F.lit("full-url")),
+        F.when(~F.coalesce(request_ok, F.lit(False)), F.lit("request")),
+        F.when(~has_classification_tag(F.col("resource")), F.lit("untagged")),
+        F.when(F.col("_id_n") > 1, F.lit("duplicate-identity"))))).alias("rule"))
+    urls = e.select("bundle_id", F.col("full_url").alias("reference")).distinct()
+    unresolved = references.where(F.col("reference").startswith("urn:uuid:")) \
+        .join(urls, ["bundle_id", "reference"], "left_anti") \
+        .select("bundle_id", "entry_pos", F.lit("unresolved").alias("rule"))
+    return unparsed.unionByName(bundle_rules).unionByName(entry_rules).unionByName(unresolved)

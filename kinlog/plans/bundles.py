@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlog.operators import bundles as B
+from kinlog.operators import jsonpaths as J
 from kinlog.operators import summaries as S
 from kinlog.session import materialize, run_dir
 from kinlog.sources import read_table
@@ -164,3 +165,25 @@ def render_fact_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     analyzed = _shared_analysis(spark, tables_dir)
     return S.render_fact_statements(B.observation_facts(analyzed), B.medication_facts(analyzed),
                                     B.bundle_readiness(analyzed, bundles))
+
+
+def resource_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.resource_type_counts(B.bundle_entries(_bundles(spark, tables_dir)))
+
+
+def validate_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.validate_collections(B.bundle_entries(_bundles(spark, tables_dir)))
+
+
+def flatten_json_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return J.flatten_json_paths(_bundles(spark, tables_dir))
+
+
+def rewrite_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bundles = _bundles(spark, tables_dir)
+    return J.rewrite_references(bundles, B.bundle_entries(bundles))
+
+
+def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bundles = _bundles(spark, tables_dir)
+    return B.validate_transactions(bundles, B.bundle_entries(bundles), J.reference_nodes(bundles))
