@@ -146,8 +146,9 @@ def validate_care_events(events: DataFrame, body_col: str = "body", id_col: str
     enumerations, the local-date pattern, an object payload and a closed
     provenance object; a present correction must have a known status.
     """
-    v = jsonv.parse(F.col(body_col))
-    obj = jsonv.as_object(v)
+    # Parse once into an object map; the rules below only read this column.
+    staged = events.select(id_col, jsonv.as_object(jsonv.parse(F.col(body_col))).alias("_obj"))
+    obj = F.col("_obj")
     keys = F.map_keys(obj)
     allowed = F.array(*[F.lit(k) for k in REQUIRED_KEYS + OPTIONAL_KEYS])
 
@@ -184,14 +185,15 @@ def validate_care_events(events: DataFrame, body_col: str = "body", id_col: str
     unknown = F.transform(F.array_sort(F.array_except(keys, allowed)), lambda k: _v("unknown-key", k))
     found = F.when(obj.isNull(), F.array(_v("not-object", None))).otherwise(
         F.concat(_violations(checks), unknown))
-    return events.select(id_col, F.explode(found).alias("x")).select(id_col, "x.rule", "x.field")
+    return staged.select(id_col, F.explode(found).alias("x")).select(id_col, "x.rule", "x.field")
 
 
 def accepted_events(events: DataFrame) -> DataFrame:
     """Valid events, identical redeliveries once: the typed envelope plus ``received_at`` and ``body``."""
     bad = validate_care_events(events).select("event_row_id").distinct()
-    ok = events.join(bad, "event_row_id", "left_anti")
-    v = jsonv.parse(F.col("body"))
+    ok = events.join(bad, "event_row_id", "left_anti").select(
+        "event_row_id", "received_at", "body", jsonv.parse(F.col("body")).alias("_v"))
+    v = F.col("_v")
     typed = ok.select(
         "event_row_id", "received_at", "body",
         jsonv.get(v, "$.eventId", "string").alias("event_id"),
@@ -207,9 +209,9 @@ def accepted_events(events: DataFrame) -> DataFrame:
     return typed.dropDuplicates(["event_id", "body"])
 
 
-def import_care_events(events: DataFrame) -> DataFrame:
+def import_care_events(events: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
     """Daily Bowel and Movi per patient from accepted events; absence stays NULL, confirmed none is 0."""
-    acc = accepted_events(events)
+    acc = accepted if accepted is not None else accepted_events(events)
     bm_obs = (F.col("event_type") == "bowel_movement") & (F.col("missingness") == "observed")
     bm_none = (F.col("event_type") == "bowel_movement") & (F.col("missingness") == "confirmed_none")
     movi = (F.col("event_type") == "movicol_taken") & (F.col("missingness") == "observed")
@@ -223,14 +225,14 @@ def import_care_events(events: DataFrame) -> DataFrame:
     )
 
 
-def current_events(events: DataFrame, use: str = "research_aggregate") -> DataFrame:
+def current_events(events: DataFrame, use: str = "research_aggregate", accepted: DataFrame | None = None) -> DataFrame:
     """Accepted events that are neither superseded nor voided and whose consent covers ``use``.
 
     When one event ID has several bodies, the latest received wins. An event
     is superseded when another accepted event of the same patient names it in
     ``correction.supersedesEventId``.
     """
-    acc = accepted_events(events)
+    acc = accepted if accepted is not None else accepted_events(events)
     latest = acc.groupBy("event_id").agg(F.max_by(F.struct(*[c for c in acc.columns if c != "event_id"]),
                                                   F.struct("received_at", "event_row_id")).alias("e")) \
         .select("event_id", "e.*")
@@ -245,15 +247,16 @@ def current_events(events: DataFrame, use: str = "research_aggregate") -> DataFr
     return alive.where(consent)
 
 
-def apply_corrections_and_consent(events: DataFrame, use: str = "research_aggregate") -> DataFrame:
-    return current_events(events, use).select("event_id", "patient_id", "event_type", "local_date", "missingness",
+def apply_corrections_and_consent(events: DataFrame, use: str = "research_aggregate",
+                                  accepted: DataFrame | None = None) -> DataFrame:
+    return current_events(events, use, accepted).select("event_id", "patient_id", "event_type", "local_date", "missingness",
                                               "consent_scope")
 
 
-def daily_care_event_counts(events: DataFrame) -> DataFrame:
+def daily_care_event_counts(events: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
     """Distinct current events per patient, day, type and missingness state (care-support use)."""
     return (
-        current_events(events, "care_support")
+        current_events(events, "care_support", accepted)
         .groupBy("patient_id", "local_date", "event_type", "missingness")
         .agg(F.count_distinct("event_id").alias("n"))
     )
@@ -276,9 +279,9 @@ OBSERVATION_TRANSFORM_VERSION = "care-app-caregiver-observation/v1"
 
 def validate_caregiver_observations(records: DataFrame) -> DataFrame:
     """One row per failed key of each caregiver observation document: ``(record_path, rule)``."""
-    docs = records.where(F.col("record_path").startswith("observations/"))
-    v = jsonv.parse(F.col("body"))
-    obj = jsonv.as_object(v)
+    docs = records.where(F.col("record_path").startswith("observations/")).select(
+        "record_path", jsonv.as_object(jsonv.parse(F.col("body"))).alias("_obj"))
+    obj = F.col("_obj")
     keys = F.map_keys(obj)
 
     def val(k: str) -> Column:

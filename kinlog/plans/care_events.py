@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinlog.operators import care_events as C
 from kinlog.operators import erasure as E
 from kinlog.operators.ledger import with_log_date
-from kinlog.session import run_dir
+from kinlog.session import materialize, run_dir
 from kinlog.sources import LEDGER_COLUMNS, read_table
 
 
@@ -50,7 +50,7 @@ def import_events_job(events: DataFrame, subjects: DataFrame, ledger: DataFrame,
     """
     C.validate_care_events(events).join(events, "event_row_id") \
         .write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    daily = C.import_care_events(events)
+    daily = C.import_care_events(events, materialize(C.accepted_events(events)))
     daily.write.mode("overwrite").parquet(f"{out_dir}/daily")
     daily = events.sparkSession.read.parquet(f"{out_dir}/daily")
     subj = subjects.select("subject_id", "patient_id")
@@ -82,12 +82,20 @@ def import_care_events(spark: SparkSession, tables_dir: str) -> DataFrame:
                              read_table(spark, tables_dir, "ledger_rows"), run_dir(spark, "import_care_events"))
 
 
+def _accepted(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Raw events and the accepted ones, validated and parsed once (materialized)."""
+    events = read_table(spark, tables_dir, "care_events")
+    return events, materialize(C.accepted_events(events))
+
+
 def apply_corrections_and_consent(spark: SparkSession, tables_dir: str, use: str = "research_aggregate") -> DataFrame:
-    return C.apply_corrections_and_consent(read_table(spark, tables_dir, "care_events"), use)
+    events, accepted = _accepted(spark, tables_dir)
+    return C.apply_corrections_and_consent(events, use, accepted)
 
 
 def daily_care_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.daily_care_event_counts(read_table(spark, tables_dir, "care_events"))
+    events, accepted = _accepted(spark, tables_dir)
+    return C.daily_care_event_counts(events, accepted)
 
 
 def validate_caregiver_observations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,10 +54,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Cut a shared lineage: write ``df`` to the checkpoint folder and read it back (eager).
+    """Cut a shared lineage: write ``df`` as Parquet below the shared folder and read it back (eager).
 
     Used where one intermediate table feeds several rules, so it is computed
-    once and survives executor loss without recomputing its whole lineage.
+    once, read back column-pruned and split across tasks, and survives
+    executor loss without recomputing its whole lineage.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/kinlog-materialized/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
