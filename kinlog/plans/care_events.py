@@ -160,3 +160,30 @@ def consent_withdrawal(spark: SparkSession, tables_dir: str, subject: str | None
     target = subject if subject is not None else (first_enrolled_patient(subjects) or [""])[0]
     return withdrawal_job(read_table(spark, tables_dir, "care_logs"), subjects, target,
                           run_dir(spark, "consent_withdrawal"), enable, allow_nonsynthetic)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the Spark jobs.
+WITHDRAWAL_IMPACT_SQL = r"""
+WITH per_log AS (
+  SELECT patientId AS patient_id, len(days) AS d,
+         list_sum([coalesce(len(x.bowelMovements), 0) + coalesce(len(x.movicol), 0) FOR x IN days]) AS i
+  FROM care_logs),
+agg AS (SELECT patient_id, sum(d) AS days, sum(coalesce(i, 0)) AS items FROM per_log GROUP BY patient_id)
+SELECT s.patient_id, a.patient_id IS NOT NULL AS matched, coalesce(a.days, 0)::BIGINT AS days,
+       coalesce(a.items, 0)::BIGINT AS items
+FROM (SELECT DISTINCT patient_id FROM care_subjects) s LEFT JOIN agg a USING (patient_id)
+"""
+
+REVIEW_SAMPLE_SQL = r"""
+WITH r AS (SELECT record_path, split_part(record_path, '/', 2) AS patient_id, sha256(record_path) AS h
+           FROM care_records),
+k AS (SELECT patient_id, least(greatest(ceil(0.1 * count(*)), 1), 20) AS k FROM r GROUP BY patient_id),
+ranked AS (SELECT r.*, row_number() OVER (PARTITION BY r.patient_id ORDER BY h) AS rank FROM r)
+SELECT record_path, ranked.patient_id, rank::INT AS rank FROM ranked JOIN k USING (patient_id) WHERE rank <= k.k
+"""
+
+DROP_PSEUDONYMS_SQL = r"""
+SELECT patient_id, pseudonym FROM care_subjects
+WHERE pseudonym IS NOT NULL
+  AND patient_id NOT IN (SELECT patient_id FROM care_subjects ORDER BY subject_id LIMIT 1)
+"""

@@ -57,3 +57,45 @@ def ledger_correlation_analysis(spark: SparkSession, tables_dir: str) -> DataFra
     if not L.header_matches(ledger):
         raise ValueError("ledger header does not match the expected 25 columns; refusing to compute statistics")
     return L.correlation_report(ledger)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the Spark jobs.
+_LEDGER_DATES_SQL = r"""
+WITH s AS (SELECT subject_id, row_id, Day, Switchbot_Avg, Weather_Avg, Bowel,
+                  regexp_replace(coalesce(Date, ''), '^\s+|\s+$', '', 'g') AS d FROM ledger_rows),
+p AS (SELECT *,
+  CASE WHEN regexp_full_match(d, '(\d{4})-(\d{1,2})-(\d{1,2})')
+       THEN try(make_date(CAST(regexp_extract(d, '^(\d+)-(\d+)-(\d+)$', 1) AS INT),
+                          CAST(regexp_extract(d, '^(\d+)-(\d+)-(\d+)$', 2) AS INT),
+                          CAST(regexp_extract(d, '^(\d+)-(\d+)-(\d+)$', 3) AS INT))) END AS d1,
+  CASE WHEN regexp_full_match(d, '(\d{4})/(\d{1,2})/(\d{1,2})')
+       THEN try(make_date(CAST(regexp_extract(d, '^(\d+)/(\d+)/(\d+)$', 1) AS INT),
+                          CAST(regexp_extract(d, '^(\d+)/(\d+)/(\d+)$', 2) AS INT),
+                          CAST(regexp_extract(d, '^(\d+)/(\d+)/(\d+)$', 3) AS INT))) END AS d2,
+  CASE WHEN regexp_full_match(d, '(\d{1,2})/(\d{1,2})/(\d{4})')
+       THEN try(make_date(CAST(regexp_extract(d, '^(\d+)/(\d+)/(\d+)$', 3) AS INT),
+                          CAST(regexp_extract(d, '^(\d+)/(\d+)/(\d+)$', 1) AS INT),
+                          CAST(regexp_extract(d, '^(\d+)/(\d+)/(\d+)$', 2) AS INT))) END AS d3,
+  CASE WHEN regexp_full_match(d, '(\d{1,2})/(\d{1,2})/(\d{2})')
+       THEN try(make_date(2000 + CAST(regexp_extract(d, '^(\d+)/(\d+)/(\d+)$', 3) AS INT),
+                          CAST(regexp_extract(d, '^(\d+)/(\d+)/(\d+)$', 1) AS INT),
+                          CAST(regexp_extract(d, '^(\d+)/(\d+)/(\d+)$', 2) AS INT))) END AS d4
+  FROM s)
+SELECT *, coalesce(d1, d2, d3, d4) AS log_date FROM p
+"""
+
+WEEKDAY_COVERAGE_SQL = "WITH l AS (" + _LEDGER_DATES_SQL + r""")
+SELECT subject_id,
+       count(*) FILTER (WHERE Day IS NULL OR Day NOT IN ('Sat', 'Sun')) AS weekday_rows,
+       count(*) FILTER (WHERE Day IN ('Sat', 'Sun')) AS weekend_rows,
+       count(*) FILTER (WHERE log_date IS NOT NULL AND Day IS DISTINCT FROM strftime(log_date, '%a')) AS mismatched_rows
+FROM l GROUP BY subject_id
+"""
+
+SMALL_CELL_SUPPRESSION_SQL = "WITH l AS (" + _LEDGER_DATES_SQL + r"""),
+c AS (SELECT date_trunc('month', log_date)::DATE AS month, Day AS day_text,
+             count(DISTINCT subject_id) AS n, count(*) AS rows
+      FROM l WHERE log_date IS NOT NULL GROUP BY ALL)
+SELECT month, day_text, CASE WHEN n >= 10 THEN n END AS n, CASE WHEN n >= 10 THEN rows END AS rows,
+       n < 10 AS suppressed FROM c
+"""
