@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinlog.functions.dates import ledger_date_parts
@@ -60,8 +60,13 @@ def audit_ledger(ledger: DataFrame, subjects: DataFrame) -> DataFrame:
     for c in cols:
         bad = ~is_blank(F.col(c)) & measure(c).isNull()
         checks.append(F.when(bad, F.struct(F.lit("bad-number").alias("check"), F.lit(c).alias("detail"))))
-    dup_w = Window.partitionBy("subject_id", "log_date")
-    dup = F.when(F.col("log_date").isNotNull() & (F.count(F.lit(1)).over(dup_w) > 1),
+    # Dates held by several rows of a subject: counted per (subject, date) with a partial aggregate, so
+    # undated rows never gather in one group.
+    repeated = dated.where(F.col("log_date").isNotNull()).groupBy("subject_id", "log_date") \
+        .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("subject_id", "log_date",
+                                                                           F.lit(True).alias("_repeated"))
+    dated = dated.join(repeated, ["subject_id", "log_date"], "left")
+    dup = F.when(F.col("_repeated").isNotNull(),
                  F.struct(F.lit("duplicate-date").alias("check"), F.lit(None).cast("string").alias("detail")))
     row_findings = (
         dated.select("subject_id", "row_id", F.array_compact(F.array(*checks, dup)).alias("f"))
@@ -152,9 +157,9 @@ def lagged_correlation(ledger: DataFrame, max_lag: int = 3) -> DataFrame:
     equi-join key (date + lag), so no range join is needed.
     """
     dated = with_log_date(ledger).where(F.col("log_date").isNotNull())
+    once = dated.groupBy("subject_id", "log_date").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") == 1)
     unique = (
-        dated.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("subject_id", "log_date")))
-        .where(F.col("_k") == 1)
+        dated.join(once.select("subject_id", "log_date"), ["subject_id", "log_date"], "left_semi")
         .select("subject_id", "log_date", measure("Switchbot_Avg").alias("indoor"),
                 measure("Condition_Num").alias("condition"))
     )
