@@ -64,10 +64,30 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+# Row-rich tables whose every row needs text parsing (JSON bodies, timestamps, documents). Tables read
+# mostly as a few large documents (bundles, records) are left as scanned: their rules fan out over many
+# sub-plans, where an extra exchange per read costs more than it saves.
+PARSE_HEAVY = {"sensor_payloads", "telemetry_history", "care_events", "documents"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's parallelism when it yields fewer partitions than cores.
+
+    A table stored as a few large row groups would otherwise be parsed by a
+    few tasks. Large tables already scan as many partitions, so on a cluster
+    this adds no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table as Parquet with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one raw table as Parquet with its declared schema (parse-heavy tables spread over the cores)."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name in PARSE_HEAVY else df
