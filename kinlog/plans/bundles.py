@@ -151,7 +151,7 @@ def summary_review_job(bundles: DataFrame, out_dir: str) -> DataFrame:
     readiness = B.bundle_readiness(analyzed, bundles)
     readiness.write.mode("overwrite").parquet(f"{out_dir}/readiness")
     readiness = spark.read.parquet(f"{out_dir}/readiness")
-    verdicts = S.review_drafts(S.candidate_statements(bundles), facts, analyzed, readiness)
+    verdicts = S.review_drafts(S.candidate_statements(bundles), facts, analyzed, readiness, keep=materialize)
     verdicts.write.mode("overwrite").parquet(f"{out_dir}/verdicts")
     return spark.read.parquet(f"{out_dir}/verdicts")
 

@@ -100,7 +100,7 @@ def render_weekly_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_grounded_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     records, windows, analyzed = _weekly(spark, tables_dir)
     readiness = materialize(W.weekly_readiness(records, analyzed, windows))
-    return W.weekly_grounded_summary(records, analyzed, windows, readiness)
+    return W.weekly_grounded_summary(records, analyzed, windows, readiness, keep=materialize)
 
 
 def _daily_artifacts(records: DataFrame) -> tuple[DataFrame, DataFrame]:
