@@ -34,12 +34,3 @@ def plain_decimal_text(col: Column) -> Column:
     s = F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1")
     return F.regexp_replace(s, r"\.$", "")
 
-
-def short_float_text(col: Column) -> Column:
-    """A double printed as its shortest round-trip text, keeping '.0' for whole values (4.0 -> '4.0')."""
-    return col.cast("double").cast("string")
-
-
-def fixed2_text(col: Column) -> Column:
-    """A decimal printed with exactly two decimals."""
-    return col.cast("decimal(20,2)").cast("string")

@@ -11,12 +11,6 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
 
 
-def blank_to_null(col: Column) -> Column:
-    """NULL for NULL or all-white-space text, else the stripped text."""
-    s = strip_ws(col)
-    return F.when(s == "", F.lit(None)).otherwise(s)
-
-
 def is_blank(col: Column) -> Column:
     """True for NULL or text that is empty after stripping."""
     return F.coalesce(strip_ws(col) == "", F.lit(True))

@@ -198,10 +198,6 @@ def validate_weekly_records(records: DataFrame) -> DataFrame:
     return r.select("record_path", F.explode(found).alias("x")).select("record_path", "x.rule", "x.path")
 
 
-def _valid(parsed: DataFrame, violations: DataFrame) -> DataFrame:
-    return parsed.join(violations.select("record_path").distinct(), "record_path", "left_anti")
-
-
 def checked_records(records: DataFrame, kind: str) -> DataFrame:
     """Parsed records of one kind ('daily' or 'weekly') with a ``valid`` flag, validated once."""
     validate = validate_records if kind == "daily" else validate_weekly_records
