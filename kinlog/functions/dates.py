@@ -14,13 +14,29 @@ _ISO_NAIVE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9
 _SLASH = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
 
 
+def _offset_seconds(offset: str) -> int:
+    sign = -1 if offset.startswith("-") else 1
+    hours, minutes = offset.lstrip("+-").split(":")
+    return sign * (int(hours) * 3600 + int(minutes) * 60)
+
+
 def local_time(instant: Column, offset: str = LOCAL_OFFSET) -> Column:
     """Wall-clock time at a fixed offset of a TIMESTAMP instant, as TIMESTAMP_NTZ.
 
-    Independent of the session time zone: the instant is rendered in the
-    session zone and converted from there to the target offset.
+    Computed from epoch microseconds, so it never passes through the session
+    time zone (whose daylight-saving gaps and overlaps would shift some times).
     """
-    return F.convert_timezone(None, F.lit(offset), instant)
+    micros = F.unix_micros(instant) + F.lit(_offset_seconds(offset) * 1_000_000)
+    day_micros = 86_400_000_000
+    days = F.floor(micros / F.lit(day_micros)).cast("int")
+    rest = (micros - days.cast("bigint") * F.lit(day_micros)).cast("decimal(20,6)") / F.lit(1_000_000)
+    midnight = F.date_add(F.lit("1970-01-01").cast("date"), days).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), rest)
+
+
+def minute_of(local: Column) -> Column:
+    """A TIMESTAMP_NTZ truncated to the minute without passing through any time zone."""
+    return local - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.extract(F.lit("SECOND"), local))
 
 
 def timestamp_family(text: Column) -> Column:
@@ -37,7 +53,7 @@ def timestamp_family(text: Column) -> Column:
 def parse_local_timestamp(text: Column, offset: str = LOCAL_OFFSET) -> Column:
     """Timestamp text as local TIMESTAMP_NTZ; offsets convert to ``offset``, naive text is local."""
     s = strip_ws(text)
-    with_offset = F.convert_timezone(None, F.lit(offset), F.regexp_replace(s, r"Z$", "+00:00").try_cast("timestamp"))
+    with_offset = local_time(F.regexp_replace(s, r"Z$", "+00:00").try_cast("timestamp"), offset)
     return (
         F.when(s.rlike(_ISO_OFFSET), with_offset)
         .when(s.rlike(_ISO_NAIVE), s.try_cast("timestamp_ntz"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinlog.functions.dates import local_time
 from kinlog.operators import care_events as C
 from kinlog.operators import erasure as E
 from kinlog.operators.ledger import with_log_date
@@ -18,8 +19,7 @@ def export_events_job(logs: DataFrame, out_dir: str) -> DataFrame:
     Refuses to write when any exported envelope breaks the contract.
     """
     events = C.export_care_events(logs)
-    exported_at = F.date_format(F.convert_timezone(None, F.lit(C.LOCAL_OFFSET), F.col("exported_at")),
-                                "yyyy-MM-dd'T'HH:mm:ss")
+    exported_at = F.date_format(local_time(F.col("exported_at"), C.LOCAL_OFFSET), "yyyy-MM-dd'T'HH:mm:ss")
     with_time = events.join(logs.select("log_id", F.concat(exported_at, F.lit(C.LOCAL_OFFSET)).alias("_x")),
                             "log_id")
     bodies = C.envelope_json(with_time.withColumn("source", F.col("source")), "", C.TRANSFORM_VERSION)

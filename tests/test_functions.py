@@ -53,3 +53,24 @@ def test_history_timestamps_are_zone_independent(spark):
                                    "unparsed"]
     assert [r[1] for r in got[:4]] == ["2034-10-02 17:00:00"] * 4
     assert all(r[1] is None for r in got[4:])
+
+
+def test_local_time_ignores_session_zone(spark):
+    import datetime as dt
+
+    from kinlog.functions.dates import local_time, minute_of
+    # Instants around a daylight-saving change of the session zone.
+    instants = [dt.datetime(2035, 3, 11, 7, 30, 15, tzinfo=dt.timezone.utc),
+                dt.datetime(2035, 11, 4, 5, 30, 59, tzinfo=dt.timezone.utc),
+                dt.datetime(2034, 12, 31, 15, 0, 0, tzinfo=dt.timezone.utc)]
+    df = spark.createDataFrame([(i,) for i in instants], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([str(r[0]) for r in df.select(minute_of(local_time(F.col("t")))).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2] == [
+        "2035-03-11 16:30:00", "2035-11-04 14:30:00", "2035-01-01 00:00:00"]
