@@ -24,6 +24,8 @@ NUMERIC_LEDGER_COLUMNS = [
 # Measures paired by pearson_correlation, in pair order.
 CORRELATION_MEASURES = ["Bowel", "Movi", "Condition_Num", "Weather_Avg", "Switchbot_Avg"]
 WEEKEND_DAY_TEXT = ["Sat", "Sun"]
+# English three-letter weekday names, Sunday first (the order of dayofweek).
+DAY_NAMES = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
 
 
 def measure(name: str) -> Column:
@@ -108,7 +110,8 @@ def ledger_profile(ledger: DataFrame) -> DataFrame:
 def weekday_coverage(ledger: DataFrame) -> DataFrame:
     """Weekday and weekend rows by stored day text, and rows whose day text disagrees with the date."""
     weekend = F.col("Day").isin(WEEKEND_DAY_TEXT)
-    mismatch = F.col("log_date").isNotNull() & ~F.col("Day").eqNullSafe(F.date_format("log_date", "EEE"))
+    day_name = F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), F.dayofweek("log_date"))
+    mismatch = F.col("log_date").isNotNull() & ~F.col("Day").eqNullSafe(day_name)
     return (
         with_log_date(ledger)
         .groupBy("subject_id")

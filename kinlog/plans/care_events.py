@@ -19,7 +19,8 @@ def export_events_job(logs: DataFrame, out_dir: str) -> DataFrame:
     Refuses to write when any exported envelope breaks the contract.
     """
     events = C.export_care_events(logs)
-    exported_at = F.date_format(local_time(F.col("exported_at"), C.LOCAL_OFFSET), "yyyy-MM-dd'T'HH:mm:ss")
+    exported_at = F.regexp_replace(F.substring(local_time(F.col("exported_at"), C.LOCAL_OFFSET).cast("string"), 1, 19),
+                                   " ", "T")
     with_time = events.join(logs.select("log_id", F.concat(exported_at, F.lit(C.LOCAL_OFFSET)).alias("_x")),
                             "log_id")
     bodies = C.envelope_json(with_time.withColumn("source", F.col("source")), "", C.TRANSFORM_VERSION)
@@ -71,7 +72,7 @@ def import_events_job(events: DataFrame, subjects: DataFrame, ledger: DataFrame,
           else F.col(c) for c in ledger.columns])
     new_rows = m.where(F.col("_rows").isNull()).select(
         "subject_id", F.lit(None).cast("bigint").alias("row_id"),
-        *[(F.date_format("local_date", "yyyy-MM-dd") if c == "Date" else
+        *[(F.col("local_date").cast("string") if c == "Date" else
            text(c) if c in ("Bowel", "Movi") else F.lit("")).alias(c) for c in LEDGER_COLUMNS])
     updated.unionByName(new_rows).write.mode("overwrite").parquet(f"{out_dir}/ledger")
     return daily

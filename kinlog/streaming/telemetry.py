@@ -31,7 +31,7 @@ def _history_before(spark: SparkSession, base: DataFrame, out_dir: str, batch_id
     except Exception:
         return base
     lines = appended.select("subject_id", F.col("history_line").alias("line_no"),
-                            F.date_format("local_ts", "yyyy-MM-dd HH:mm").alias("timestamp"),
+                            F.substring(F.col("local_ts").cast("string"), 1, 16).alias("timestamp"),
                             F.col("temperature").cast("string").alias("temperature"), "event_id")
     return base.unionByName(lines)
 
