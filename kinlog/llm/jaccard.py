@@ -175,6 +175,19 @@ def link_similar(docs: DataFrame) -> DataFrame:
     return linked.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """Keep the document with the smallest ``doc_id`` of each group of similar texts, with all its columns.
+
+    Of rows with one ``doc_id``, one stays. Rows without ``doc_id`` stay.
+    """
+    linked = materialize(link_similar(docs).select("doc_id", "component_id"))
+    rest = docs.join(linked.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = materialize(linked.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if not repeated.isEmpty():
+        rest = rest.join(repeated, "doc_id", "left_anti").unionByName(rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return rest.select(docs.columns)
+
+
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return link_similar(spark.read.parquet(f"{tables}/documents.parquet"))

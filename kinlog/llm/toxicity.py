@@ -183,6 +183,18 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
 
 
+def reject_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+    """Leave out rows whose text scores ``threshold`` or more; all columns stay."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array(shared.value.score(part.column("text")) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def fold() -> Column:
     """0 to 3 by a checksum of ``doc_id``; fold 2 is never learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % 4
