@@ -6,7 +6,7 @@ differ is never above the number of shingles that differ. Similar texts differ i
 shingles, hence some of any larger number of blocks are equal: a join on blocks finds every similar pair.
 Texts of like size use the same number of blocks. Each text offers only as many blocks as it must, the
 rarest first, so that passages which many texts share bring few of them together. Pairs that meet must also
-have 256-bit parity sketches of their whole sets whose Hamming distance allows for similarity.
+have 1024-bit parity sketches of their whole sets whose Hamming distance allows for similarity.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from kinlog.session import materialize
 SHINGLE = 5  # words
 SIMILARITY = 80  # per cent
 
-_COMMON = 1 << 20  # shingles are counted under so many hash values
+_COMMON = 1 << 22  # repeated shingles are counted under so many hash values
 _SMALL = 64  # up to this size, each shingle is a block of its own
-_SKETCH = [f"p{i}" for i in range(4)]  # parities of a whole text's shingles, 64 to a column
+_SKETCH = [f"p{i}" for i in range(16)]  # parities of a whole text's shingles, 64 to a column
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -38,19 +38,17 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _levels(docs: DataFrame) -> np.ndarray:
-    """How common the shingles of each hash value are, as a power of two; 0 where no task found many.
+    """How common the shingles of each hash value are, as a power of two; 0 where no batch repeats one thrice.
 
     This only orders the blocks. Any order that all texts share gives the same links.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_COMMON, np.int64)
         for batch in batches:
-            for part in slices(batch):
-                for shingles in shingle_sets(part.column("text")):
-                    total[shingles >> np.uint64(44)] += 1
-        often = np.flatnonzero(total >= 8 + 4 * total.mean())
-        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(total[often])], ["k", "n"])
+            sets = [x for part in slices(batch) for x in shingle_sets(part.column("text"))]
+            found, times = np.unique(np.concatenate(sets), return_counts=True)
+            often = times >= 3
+            yield pa.RecordBatch.from_arrays([pa.array((found[often] >> np.uint64(42)).astype(np.int64)), pa.array(times[often])], ["k", "n"])
 
     table = docs.select("text").mapInArrow(run, "k bigint, n bigint").groupBy("k").agg(F.sum("n").alias("n")).toArrow()
     levels = np.zeros(_COMMON, np.uint8)
@@ -75,7 +73,7 @@ def block_keys(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
     most = size * (100 - SIMILARITY) // SIMILARITY  # shingles that may differ
     keys = []
     for band in {_band(size), _band(-(-size * SIMILARITY // 100))}:
-        sums, common = mix(shingles), levels[shingles >> np.uint64(44)]
+        sums, common = mix(shingles), levels[shingles >> np.uint64(42)]
         if band:
             blocks = (shingles % np.uint64(0.6 * _SMALL * 2**band)).astype(np.int64)
             order = np.argsort(blocks)
@@ -98,7 +96,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 sums = [np.array([f(mix(s)) for s in sets], np.uint64).view(np.int64) for f in (np.sum, np.bitwise_xor.reduce)]
                 keys = [block_keys(s, levels.value).view(np.int64) for s in sets]
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(np.concatenate(keys)))
-                bits = [np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256) & 1 for s in sets]
+                bits = [np.bincount((s & np.uint64(1023)).astype(np.int64), minlength=1024) & 1 for s in sets]
                 sketch = np.packbits(np.array(bits, np.uint8), axis=1).view(np.int64)
                 columns = [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums), *map(pa.array, sketch.T), lists]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "total", "parity", *_SKETCH, "keys"])
@@ -107,13 +105,13 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def _near(one: str, other: str) -> Column:
+def _near(one: str, other: str, sketch: list[str] = _SKETCH) -> Column:
     """Whether sizes and sketches of two rows allow for similarity."""
-    differ = sum((F.bit_count(F.col(f"{one}.{p}").bitwiseXOR(F.col(f"{other}.{p}"))) for p in _SKETCH), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"{one}.{p}").bitwiseXOR(F.col(f"{other}.{p}"))) for p in sketch), F.lit(0))
     return (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles"))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts are similar, by their whole sets of shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +128,10 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             if len(known) > 2_000:
                 known.clear()
 
+    pairs = pairs.join(sketched.toDF("a", "x"), "a").join(sketched.toDF("b", "y"), "b").where(_near("x", "y")).select("a", "b")
+    pairs = materialize(pairs)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id").dropDuplicates(["doc_id"]))
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
@@ -152,21 +154,18 @@ def link_similar(docs: DataFrame) -> DataFrame:
     shared = materialize(shared.where("hub_id != last").drop("last"))
     sketch = F.struct("doc_id", "n_shingles", *_SKETCH)
     sketched = materialize(ones.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", sketch.alias("own")).dropDuplicates(["doc_id"]))
-    texts = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(sketched.select("doc_id"), "doc_id").dropDuplicates(["doc_id"]))
-
     # First each text meets the smallest text of its blocks, which settles most of a large group of copies.
     # Then texts of one block meet only if no links join them yet, so nothing is missed.
-    pairs = shared.where("doc_id != hub_id").select("doc_id", "hub_id").distinct()
-    pairs = pairs.join(sketched, "doc_id").join(sketched.toDF("hub_id", "hub"), "hub_id").where(_near("own", "hub"))
-    links = materialize(_similar(pairs.select(F.col("doc_id").alias("a"), F.col("hub_id").alias("b")), texts))
+    pairs = shared.where("doc_id != hub_id").select(F.col("doc_id").alias("a"), F.col("hub_id").alias("b")).distinct()
+    links = materialize(_similar(pairs, sketched, docs))
     joined = components(links)
     placed = shared.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     placed = placed.select("*", F.min("component").over(same).alias("least"), F.max("component").over(same).alias("most"))
-    apart = materialize(placed.where("least != most and doc_id != hub_id").join(sketched, "doc_id").select("key", "component", "own"))
-    x, y = apart.alias("x"), apart.select("key", "component", "own").toDF("key", "component", "other").alias("y")
-    meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _near("x.own", "y.other")
-    pairs = materialize(x.join(y, meet).select(F.col("x.own.doc_id").alias("a"), F.col("y.other.doc_id").alias("b")).distinct())
-    more = materialize(_similar(pairs, texts))
+    short = sketched.select("doc_id", "own.n_shingles", *(f"own.{p}" for p in _SKETCH[:2]))
+    apart = materialize(placed.where("least != most and doc_id != hub_id").select("key", "component", "doc_id").join(short, "doc_id"))
+    meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _near("x", "y", _SKETCH[:2])
+    pairs = apart.alias("x").join(apart.alias("y"), meet).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    more = materialize(_similar(pairs, sketched, docs))
     if not more.isEmpty():
         joined = components(links.union(more))
     joined = joined.select(F.col("node").alias("class_id"), "component")
