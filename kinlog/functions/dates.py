@@ -53,7 +53,9 @@ def timestamp_family(text: Column) -> Column:
 def parse_local_timestamp(text: Column, offset: str = LOCAL_OFFSET) -> Column:
     """Timestamp text as local TIMESTAMP_NTZ; offsets convert to ``offset``, naive text is local."""
     s = strip_ws(text)
-    with_offset = local_time(F.regexp_replace(s, r"Z$", "+00:00").try_cast("timestamp"), offset)
+    # Spark casts an offset only after seconds.
+    whole = F.regexp_replace(F.regexp_replace(s, r"Z$", "+00:00"), r"([T ][0-9]{2}:[0-9]{2})([+-])", "$1:00$2")
+    with_offset = local_time(whole.try_cast("timestamp"), offset)
     return (
         F.when(s.rlike(_ISO_OFFSET), with_offset)
         .when(s.rlike(_ISO_NAIVE), s.try_cast("timestamp_ntz"))

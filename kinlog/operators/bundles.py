@@ -495,7 +495,7 @@ def validate_collections(entries: DataFrame) -> DataFrame:
     w = Window.partitionBy("bundle_id", "identity").orderBy("entry_pos")
     dup = e.withColumn("_n", F.row_number().over(w)).where(F.col("_n") > 1).select(
         "bundle_id", F.lit("duplicate-identity").alias("rule"), F.col("identity").alias("detail"))
-    present = e.groupBy("bundle_id").agg(F.collect_set("resource_type").alias("_types"))
+    present = parsed.groupBy("bundle_id").agg(F.collect_set("resource_type").alias("_types"))
     missing = present.select("bundle_id", F.explode(F.array_except(
         F.array(*[F.lit(t) for t in SUPPORTED_TYPES]), F.col("_types"))).alias("detail")) \
         .select("bundle_id", F.lit("missing-type").alias("rule"), "detail")

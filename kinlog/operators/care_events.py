@@ -98,7 +98,7 @@ def export_care_events(logs: DataFrame) -> DataFrame:
     )
 
 
-def envelope_json(events: DataFrame, exported_at: str, transform_version: str = TRANSFORM_VERSION) -> DataFrame:
+def envelope_json(events: DataFrame, exported_at: Column, transform_version: str = TRANSFORM_VERSION) -> DataFrame:
     """The care-event/v1 envelope of each exported event as JSON text (``event_id``, ``body``)."""
     payload = (
         F.when(F.col("event_type") == "movicol_taken",
@@ -122,7 +122,7 @@ def envelope_json(events: DataFrame, exported_at: str, transform_version: str =
         F.parse_json(payload).alias("payload"),
         F.col("missingness"),
         F.struct(F.col("source"), F.col("source_record_id").alias("sourceRecordId"),
-                 F.col("occurred_at").alias("recordedAt"), F.lit(exported_at).alias("exportedAt"),
+                 F.col("occurred_at").alias("recordedAt"), exported_at.alias("exportedAt"),
                  F.lit(transform_version).alias("transformVersion")).alias("provenance"),
         F.lit("care_support").alias("consentScope"),
         F.lit(EXPORT_VERSION).alias("exportVersion"),
@@ -169,7 +169,7 @@ def validate_care_events(events: DataFrame, body_col: str = "body", id_col: str
     checks = [F.when(~has(k), _v("missing-key", k)) for k in REQUIRED_KEYS]
     checks += [
         F.when(has("schemaVersion") & ~F.coalesce(s("schemaVersion") == SCHEMA_VERSION, F.lit(False)),
-               _v("bad-version", "schemaVersion")),
+               _v("bad-enum", "schemaVersion")),
         enum("eventType", EVENT_TYPES),
         enum("missingness", MISSINGNESS),
         enum("consentScope", CONSENT_SCOPES),
@@ -179,7 +179,7 @@ def validate_care_events(events: DataFrame, body_col: str = "body", id_col: str
         F.when(has("payload") & jsonv.as_object(F.element_at(obj, F.lit("payload"))).isNull(),
                _v("bad-payload", "payload")),
         F.when(has("provenance") & ~prov_ok, _v("bad-provenance", "provenance")),
-        F.when(has("correction") & ~F.coalesce(corr_status.isin(CORRECTION_STATUSES), F.lit(False)),
+        F.when(F.element_at(corr, F.lit("status")).isNotNull() & ~F.coalesce(corr_status.isin(CORRECTION_STATUSES), F.lit(False)),
                _v("bad-enum", "correction.status")),
     ]
     unknown = F.transform(F.array_sort(F.array_except(keys, allowed)), lambda k: _v("unknown-key", k))
@@ -206,7 +206,9 @@ def accepted_events(events: DataFrame) -> DataFrame:
         jsonv.get(v, "$.correction.supersedesEventId", "string").alias("supersedes"),
         jsonv.get(v, "$.payload.doseSachets", "double").alias("dose_sachets"),
     )
-    return typed.dropDuplicates(["event_id", "body"])
+    # All other columns follow from the body; of identical deliveries the latest time counts.
+    rest = [F.first(c).alias(c) for c in typed.columns if c not in ("event_row_id", "received_at", "event_id", "body")]
+    return typed.groupBy("event_id", "body").agg(F.min("event_row_id").alias("event_row_id"), F.max("received_at").alias("received_at"), *rest)
 
 
 def import_care_events(events: DataFrame, accepted: DataFrame | None = None) -> DataFrame:

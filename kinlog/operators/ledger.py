@@ -48,12 +48,12 @@ def header_matches(ledger: DataFrame) -> bool:
     return ledger.columns[2:] == LEDGER_COLUMNS and ledger.columns[:2] == ["subject_id", "row_id"]
 
 
-def audit_ledger(ledger: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Findings: header mismatch, bad dates, bad numbers, duplicate dates, subjects without rows."""
+def audit_ledger(ledger: DataFrame, subjects: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Findings: header mismatch (of ``stored``, the ledger as its file has it, if given), bad dates, bad numbers, duplicate dates, subjects without rows."""
     spark = ledger.sparkSession
     schema = "subject_id bigint, row_id bigint, check string, detail string"
     parts = []
-    if not header_matches(ledger):
+    if not header_matches(stored if stored is not None else ledger):
         parts.append(spark.createDataFrame([(None, None, "header-mismatch", None)], schema))
     cols = [c for c in NUMERIC_LEDGER_COLUMNS if c in ledger.columns]
     dated = with_log_date(ledger)

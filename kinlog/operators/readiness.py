@@ -23,7 +23,7 @@ def thirty_day_readiness(source_days: DataFrame, start: dt.date, days: int = 30,
     ``source_days`` holds ``(patient_id, source, day)`` rows; repeated days count once. Only windows in which
     the patient has some data are reported, so no patient-by-window grid is enumerated.
     """
-    d = source_days.where(F.col("day").isNotNull() & (F.col("day") >= F.lit(start))).select(
+    d = source_days.where(F.col("day").isNotNull()).select(
         "patient_id", "source", "day", _window(F.col("day"), start, days).alias("window_start")).distinct()
     counts = d.groupBy("patient_id", "window_start").pivot("source", SOURCES).agg(F.count(F.lit(1)))
     cols = [F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(f"{s}_days") for s in SOURCES]

@@ -23,11 +23,7 @@ def export_events_job(logs: DataFrame, out_dir: str) -> DataFrame:
                                    " ", "T")
     with_time = events.join(logs.select("log_id", F.concat(exported_at, F.lit(C.LOCAL_OFFSET)).alias("_x")),
                             "log_id")
-    bodies = C.envelope_json(with_time.withColumn("source", F.col("source")), "", C.TRANSFORM_VERSION)
-    # Fill the per-log export time into the provenance.
-    bodies = bodies.join(with_time.select("event_id", "_x").distinct(), "event_id") \
-        .select("event_id", F.replace(F.col("body"), F.lit('"exportedAt":""'),
-                                      F.concat(F.lit('"exportedAt":"'), F.col("_x"), F.lit('"'))).alias("body"))
+    bodies = C.envelope_json(with_time, F.col("_x"), C.TRANSFORM_VERSION)
     bad = C.validate_care_events(bodies.withColumnRenamed("event_id", "event_row_id"))
     if not bad.isEmpty():
         raise ValueError("exported care events break the care-event/v1 contract")
@@ -46,8 +42,9 @@ def validate_care_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def import_events_job(events: DataFrame, subjects: DataFrame, ledger: DataFrame, out_dir: str) -> DataFrame:
     """Roll accepted events up to daily values, quarantine rejected ones, upsert Bowel/Movi into the ledger.
 
-    A day matching exactly one ledger row of the patient updates it; a day
-    without a row adds one; a day matching several rows writes nothing.
+    A day matching exactly one ledger row of the patient updates it, and a value not recorded leaves the
+    ledger's; a day without a row adds one, with an ID from subject and date; a day matching several rows
+    writes nothing.
     """
     C.validate_care_events(events).join(events, "event_row_id") \
         .write.mode("overwrite").parquet(f"{out_dir}/rejected")
@@ -61,17 +58,16 @@ def import_events_job(events: DataFrame, subjects: DataFrame, ledger: DataFrame,
         F.count_distinct("row_id").alias("_rows"), F.min("row_id").alias("_row_id"))
     m = d.join(counts, (d.subject_id == counts.subject_id) & (d.local_date == counts.log_date), "left") \
         .select(d["*"], "_rows", "_row_id")
-    upd = m.where(F.col("_rows") == 1).select(F.col("_row_id").alias("row_id"), F.lit(True).alias("_hit"),
-                                              F.col("Bowel").alias("_Bowel"), F.col("Movi").alias("_Movi"))
+    upd = m.where(F.col("_rows") == 1).select(F.col("_row_id").alias("row_id"), F.col("Bowel").alias("_Bowel"), F.col("Movi").alias("_Movi"))
 
     def text(c: str):
         return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
     updated = ledger.join(upd, "row_id", "left").select(
-        *[F.when(F.col("_hit"), text(f"_{c}")).otherwise(F.col(c)).alias(c) if c in ("Bowel", "Movi")
+        *[F.coalesce(F.col(f"_{c}").cast("string"), F.col(c)).alias(c) if c in ("Bowel", "Movi")
           else F.col(c) for c in ledger.columns])
     new_rows = m.where(F.col("_rows").isNull()).select(
-        "subject_id", F.lit(None).cast("bigint").alias("row_id"),
+        "subject_id", F.abs(F.xxhash64("subject_id", "local_date")).alias("row_id"),
         *[(F.col("local_date").cast("string") if c == "Date" else
            text(c) if c in ("Bowel", "Movi") else F.lit("")).alias(c) for c in LEDGER_COLUMNS])
     updated.unionByName(new_rows).write.mode("overwrite").parquet(f"{out_dir}/ledger")

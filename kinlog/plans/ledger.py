@@ -8,18 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinlog.operators import ledger as L
 from kinlog.sources import read_table
+from kinlog.sources.tables import table_path
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ledger_rows")
 
 
+def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger with the columns that its file has, not those that are expected."""
+    return spark.read.parquet(table_path(tables_dir, "ledger_rows"))
+
+
 def normalize_ledger_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.normalize_ledger_dates(_ledger(spark, tables_dir))
 
 
 def audit_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.audit_ledger(_ledger(spark, tables_dir), read_table(spark, tables_dir, "care_subjects"))
+    return L.audit_ledger(_ledger(spark, tables_dir), read_table(spark, tables_dir, "care_subjects"), _stored(spark, tables_dir))
 
 
 def ledger_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +60,7 @@ def ledger_correlation_analysis(spark: SparkSession, tables_dir: str) -> DataFra
     statistics over shifted columns would be silently wrong.
     """
     ledger = _ledger(spark, tables_dir)
-    if not L.header_matches(ledger):
+    if not L.header_matches(_stored(spark, tables_dir)):
         raise ValueError("ledger header does not match the expected 25 columns; refusing to compute statistics")
     return L.correlation_report(ledger)
 

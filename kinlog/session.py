@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "kinlog",
@@ -53,6 +54,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/kinlog-runs/{job}/{uuid.uuid4().hex}"
 
 
+def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """What earlier runs wrote to ``path``, or None before the first; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def materialize(df):
     """Cut a shared lineage: write ``df`` as Parquet below the shared folder and read it back (eager).
 

@@ -1,7 +1,7 @@
 """Explicit schemas of the raw tables and a reader that enforces them.
 
-Every reader passes its schema to Spark, so nothing is inferred and a file
-whose columns drift fails loudly instead of producing silently wrong types.
+Every reader passes its schema to Spark, so nothing is inferred. A column that a
+file lacks reads as NULL; the ledger audit compares the file's own columns.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlog.operators import telemetry as T
-from kinlog.session import run_dir
+from kinlog.session import read_if_there, run_dir
 from kinlog.sources import SCHEMAS, read_table
 
 
@@ -25,11 +25,10 @@ _APPENDED = "payload_id bigint, subject_id bigint, local_ts timestamp_ntz, tempe
 
 def _history_before(spark: SparkSession, base: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
     """Initial history plus samples appended by earlier batches (never the replayed batch itself)."""
-    try:
-        appended = spark.read.schema(f"{_APPENDED}, history_line bigint, batch_id bigint") \
-            .parquet(f"{out_dir}/appended").where(F.col("batch_id") < batch_id)
-    except Exception:
+    appended = read_if_there(spark, f"{out_dir}/appended", f"{_APPENDED}, history_line bigint, batch_id bigint")
+    if appended is None:
         return base
+    appended = appended.where(F.col("batch_id") < batch_id)
     lines = appended.select("subject_id", F.col("history_line").alias("line_no"),
                             F.substring(F.col("local_ts").cast("string"), 1, 16).alias("timestamp"),
                             F.col("temperature").cast("string").alias("temperature"), "event_id")

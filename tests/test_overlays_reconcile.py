@@ -70,9 +70,9 @@ def test_roundtrip_reports_receipts_and_changes(spark):
     receipts = {r.entry_pos: r.problem for r in X.reconcile_receipts(df).collect()}
     assert receipts == {0: None, 1: "bad-status", 2: "bad-location"}
     norm = X.normalize_resources(df)
-    diffs = {(r.identity, r.kind, r.path) for r in X.reconcile_readback(norm, df).collect()}
+    diffs = {(r.identity, r.kind, r.path) for r in X.reconcile_readback(norm).collect()}
     assert diffs == {("MedicationStatement/synthetic-m0", "absent", None),
                      ("Observation/synthetic-o0", "changed", "$.status")}
     per = {r.entry_pos: (r.receipt_ok, r.read_back, r.matches, r.n_changed)
-           for r in X.roundtrip_reconcile(df, X.reconcile_receipts(df), norm, X.reconcile_readback(norm, df)).collect()}
+           for r in X.roundtrip_reconcile(df, X.reconcile_receipts(df), norm, X.reconcile_readback(norm)).collect()}
     assert per == {0: (True, True, True, 0), 1: (False, False, False, 0), 2: (False, True, False, 1)}
