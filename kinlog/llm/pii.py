@@ -153,7 +153,7 @@ def learn(docs: DataFrame, documents: int = 1000, windows: int = 1500) -> Tagger
     """Train a tagger on windows of at most so many documents with digits or @, picked by a hash of their id.
 
     The rules label the windows. In half of those with a phone number, the number loses its ``+``, which
-    teaches the tagger numbers that the rules miss. Check digits can't be learned and are left to the end, so
+    teaches the tagger numbers that the rules miss. A document gives at most 50 stretches of text. Check digits can't be learned and are left to the end, so
     they don't matter here. Without any labelled span there is no tagger.
     """
     ids = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
