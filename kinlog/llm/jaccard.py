@@ -105,9 +105,9 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def _near(one: str, other: str, sketch: list[str] = _SKETCH) -> Column:
+def _near(one: str, other: str) -> Column:
     """Whether sizes and sketches of two rows allow for similarity."""
-    differ = sum((F.bit_count(F.col(f"{one}.{p}").bitwiseXOR(F.col(f"{other}.{p}"))) for p in sketch), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"{one}.{p}").bitwiseXOR(F.col(f"{other}.{p}"))) for p in _SKETCH), F.lit(0))
     return (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles"))
 
 
@@ -161,9 +161,10 @@ def link_similar(docs: DataFrame) -> DataFrame:
     joined = components(links)
     placed = shared.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     placed = placed.select("*", F.min("component").over(same).alias("least"), F.max("component").over(same).alias("most"))
-    short = sketched.select("doc_id", "own.n_shingles", *(f"own.{p}" for p in _SKETCH[:2]))
-    apart = materialize(placed.where("least != most and doc_id != hub_id").select("key", "component", "doc_id").join(short, "doc_id"))
-    meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _near("x", "y", _SKETCH[:2])
+    # The whole sketch decides inside the join, so texts that are alike only in part make no pairs.
+    apart = placed.where("least != most and doc_id != hub_id").select("key", "component", "doc_id").join(sketched.select("doc_id", "own.n_shingles", *(f"own.{p}" for p in _SKETCH)), "doc_id")
+    apart = materialize(apart)
+    meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _near("x", "y")
     pairs = apart.alias("x").join(apart.alias("y"), meet).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     more = materialize(_similar(pairs, sketched, docs))
     if not more.isEmpty():
