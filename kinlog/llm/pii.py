@@ -234,5 +234,5 @@ def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document: counts and a digest of what the rules find, and all spans."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     joined = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
     return personal_data(docs, learn(docs)).select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))

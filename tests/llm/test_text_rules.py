@@ -62,6 +62,16 @@ def test_tagger_learns_and_redaction_keeps_columns(spark):
     assert pii.learn(docs.where("doc_id = 999")) is None
 
 
+def test_personal_data_report(spark, tmp_path):
+    # Invented addresses and numbers.
+    text = "a@mail.example.org 10.0.0.1 b@mail.example.org"
+    spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in pii.personal_data_report(spark, str(tmp_path)).collect()}
+    assert (rows[1].n_email, rows[1].n_ip, rows[1].n_card, rows[1].n_phone) == (2, 1, 0, 0)
+    assert rows[1].base_sha256 == hashlib.sha256(b"email:0:18,email:28:46,ip:19:27").hexdigest()
+    assert rows[2].spans == rows[3].spans == "" and rows[2].base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
 def test_passages(spark):
     item = _words(0, 30)
     near = item.replace("w15 ", "changed ").upper()
