@@ -12,6 +12,10 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.scan_secrets(read_table(spark, tables_dir, "documents"))
 
 
+def scan_credential_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.scan_credential_assignments(read_table(spark, tables_dir, "release_files"))
+
+
 def scan_restricted_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.scan_restricted_content(read_table(spark, tables_dir, "documents"))
 

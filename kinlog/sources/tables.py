@@ -61,6 +61,7 @@ SCHEMAS: dict[str, str] = {
     ),
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
+    "release_files": "file_id bigint, release_id string, path string, content string",
 }
 
 
