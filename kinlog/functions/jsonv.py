@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +60,32 @@ def is_boolean(v: Column) -> Column:
 def text_of(v: Column) -> Column:
     """String value of a VARIANT that is a JSON string, else NULL."""
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
+
+
+def _number(text: str) -> tuple[str, Decimal]:
+    return "number", Decimal(text)  # a bare 1 would equal true
+
+
+def _not_json(text: str) -> None:
+    raise ValueError(f"{text} is not JSON")
+
+
+def _same(a: str | None, b: str | None) -> bool:
+    try:
+        x, y = (json.loads(t, parse_int=_number, parse_float=_number, parse_constant=_not_json) for t in (a, b))
+    except (TypeError, ValueError, ArithmeticError, RecursionError):
+        return False
+    return x == y
+
+
+def _same_series(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([_same(x, y) for x, y in zip(a, b)], dtype=bool)
+
+
+def same_value(a: Column, b: Column) -> Column:
+    """Whether two texts are the same JSON value; false when either is NULL or not JSON.
+
+    Member order, white space, escapes and the spelling of numbers don't matter. Spark compares neither
+    VARIANT values nor numbers of different spelling, so this runs as a pandas UDF in Arrow batches.
+    """
+    return F.pandas_udf(_same_series, "boolean")(a, b)

@@ -44,6 +44,8 @@ JP_CORE = ProfileSpec(
                          + '","code":"vital-signs","display":"Vital Signs"}]}',
     national_prefix=JP_NATIONAL_PREFIX,
 )
+# The overlays by the names under which their exports are stored.
+OVERLAYS = {"nz-base": NZ_BASE, "jp-core": JP_CORE}
 
 
 def validate_overlay_source(bundles: DataFrame, entries: DataFrame,
@@ -111,6 +113,26 @@ def apply_overlay(sources: DataFrame, spec: ProfileSpec) -> DataFrame:
         res.alias("resource"), F.col("resource").alias("source_resource"))
 
 
+def overlaid_bundle(body: Column, spec: ProfileSpec) -> Column:
+    """The whole derived bundle of a source bundle's JSON text, as JSON text; other members stay as they are."""
+    def entry(e: Column) -> Column:
+        res = jsonv.get(e, "$.resource")
+        rt = jsonv.get(res, "$.resourceType", "string")
+        profile = F.element_at(F.create_map(*[x for k, v in spec.profiles.items() for x in (F.lit(k), F.lit(v))]), rt)
+        edited = _with_profile(res, profile)
+        if spec.observation_category:
+            edited = F.when(rt == "Observation", _with_category(edited, spec.observation_category)).otherwise(edited)
+        return F.to_variant_object(F.map_concat(F.map_filter(jsonv.as_object(e), lambda k, v: k != "resource"),
+                                                F.create_map(F.lit("resource"), edited)))
+
+    bundle = jsonv.parse(body)
+    derived_id = F.concat(jsonv.get(bundle, "$.id", "string"), F.lit(spec.suffix))
+    entries = F.to_variant_object(F.transform(jsonv.get(bundle, "$.entry", "array<variant>"), entry))
+    changed = F.create_map(F.lit("id"), derived_id.cast("variant"), F.lit("entry"), entries)
+    return F.to_json(F.to_variant_object(F.map_concat(
+        F.map_filter(jsonv.as_object(bundle), lambda k, v: ~k.isin("id", "entry")), changed)))
+
+
 def without_profile(res: Column) -> Column:
     """The resource with meta.profile removed (and meta dropped when it becomes empty), as compact JSON."""
     obj = jsonv.as_object(res)

@@ -16,7 +16,7 @@ from kinlog.operators import records as R
 from kinlog.operators import summaries as S
 from kinlog.operators import telemetry as T
 from kinlog.operators.ledger import with_log_date
-from kinlog.session import materialize, run_dir
+from kinlog.session import materialize
 from kinlog.sources import read_table
 
 DATA_START = dt.date(2034, 10, 1)
@@ -57,21 +57,11 @@ def audit_release(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_artifact_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Artifacts stored by an export of the records received up to the median arrival, checked against now.
-
-    The stored side is written to the shared folder first, as an earlier
-    export run would have left it; drift then names datasets and files that
-    are missing, extra or stale relative to a fresh export of all records.
-    """
-    records = read_table(spark, tables_dir, "care_records")
-    cutoff = records.select(F.percentile_approx("received_at", 0.5)).first()[0]
-    out = run_dir(spark, "detect_artifact_drift")
-
-    def export(recs: DataFrame) -> DataFrame:
-        rows = R.with_fhir_columns(R.daily_resources(recs))
-        arts = A.artifact_rows(rows, R.bundle_json(rows))
-        return arts.select(F.col("bundle_id").alias("dataset_id"), "name", "sha256")
-
-    export(records.where(F.col("received_at") <= F.lit(cutoff))).write.mode("overwrite").parquet(f"{out}/stored")
-    stored = spark.read.parquet(f"{out}/stored")
-    return A.detect_artifact_drift(stored, export(records))
+    """Stored national-profile exports against fresh overlays of every bundle that may be overlaid."""
+    bundles = read_table(spark, tables_dir, "fhir_bundles").select(F.col("bundle_path").alias("bundle_id"), "body")
+    accepted = O.eligible_sources(bundles, materialize(B.bundle_entries(bundles))).select("bundle_id").distinct()
+    sources = bundles.join(accepted, "bundle_id", "left_semi")
+    fresh = F.explode(F.create_map(*[x for name, spec in O.OVERLAYS.items()
+                                     for x in (F.lit(name), O.overlaid_bundle(F.col("body"), spec))]))
+    expected = sources.select(F.col("bundle_id").alias("source_path"), fresh.alias("overlay", "fresh"))
+    return A.detect_artifact_drift(read_table(spark, tables_dir, "derived_bundles"), expected)

@@ -59,6 +59,7 @@ SCHEMAS: dict[str, str] = {
         f"bundle_path string, bundle_id string, received_at timestamp, body string, response_body string, "
         f"readback_body string, candidates array<{_CANDIDATE}>"
     ),
+    "derived_bundles": "derived_path string, source_path string, overlay string, created_at timestamp, body string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "release_files": "file_id bigint, release_id string, path string, content string",

@@ -4,6 +4,7 @@ import json
 from kinlog.operators import bundles as B
 from kinlog.operators import overlays as O
 from kinlog.operators import reconcile as X
+from kinlog.plans import readiness
 from kinlog.sources.tables import SCHEMAS
 
 TAG = {"system": "https://example.org/fhir/CodeSystem/data-classification", "code": "synthetic"}
@@ -55,6 +56,33 @@ def test_overlays_profile_only_and_keep_content(spark):
     assert O.check_no_inference(nz, O.NZ_BASE).count() == 0
 
 
+def test_drift_of_stored_exports(spark, tmp_path):
+    sources = {b: dict(_bundle(_resources(), b), meta={"tag": [TAG]}) for b in ("b1", "b2")}
+    short = _bundle(_resources()[:3], "b3")
+    _frame(spark, [(b, json.dumps(x), None, None) for b, x in [*sources.items(), ("b3", short)]]) \
+        .write.parquet(f"{tmp_path}/fhir_bundles.parquet")
+
+    def export(b):
+        out = json.loads(json.dumps(sources[b])) | {"id": f"{b}-nzbase"}
+        for e in out["entry"]:
+            if e["resource"]["resourceType"] in ("Patient", "MedicationStatement"):
+                kind = {"Patient": "NzPatient"}.get(e["resource"]["resourceType"], "NzMedicationStatement")
+                e["resource"]["meta"]["profile"] = [O.NZ_PROFILE_BASE + kind]
+        return out
+
+    same = json.dumps(export("b1"), sort_keys=True, indent=1).replace("36.5", "3.650e1")
+    changed = json.dumps(export("b1")).replace('"final"', '"amended"', 1)
+    stored = [("same", "b1", "nz-base", same), ("changed", "b1", "nz-base", changed), ("cut", "b1", "jp-core", same[:99]),
+              ("gone", "b9", "nz-base", same), ("refused", "b3", "nz-base", "{}"), ("null", "b2", "nz-base", None)]
+    spark.createDataFrame([(p, f"bundles/{b}.json", o, dt.datetime(2035, 1, 1), body) for p, b, o, body in stored],
+                          SCHEMAS["derived_bundles"]).write.parquet(f"{tmp_path}/derived_bundles.parquet")
+    rows = {(r.source_path[8:10], r.overlay, r.derived_path, r.drift)
+            for r in readiness.detect_artifact_drift(spark, str(tmp_path)).collect()}
+    assert rows == {("b1", "nz-base", "changed", "stale"), ("b1", "jp-core", "cut", "stale"),
+                    ("b9", "nz-base", "gone", "extra"), ("b3", "nz-base", "refused", "extra"),
+                    ("b2", "nz-base", "null", "stale"), ("b2", "jp-core", None, "missing")}
+
+
 def test_roundtrip_reports_receipts_and_changes(spark):
     res = _resources()[:3]
     sent = _bundle(res)
