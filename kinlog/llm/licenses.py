@@ -15,9 +15,11 @@ _SPLIT = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Phrases that count wherever they stand, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-# Licenses: label, keyword that any mention holds, and the name as a pattern over lower-case words.
+# Licenses: label, keyword that every match of the name holds, and the name as a pattern over lower-case words.
 _NAMES = [
-    ("mit", "mit", "(?:mit|expat|x11)"),
+    ("mit", "mit", "mit"),
+    ("mit", "expat", "expat"),
+    ("mit", "x11", "x11"),
     ("mit-0", "mit", "mit (?:no attribution|0)"),
     ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version| v)? 1 1"),
     ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version| v)? 2(?: 0)?"),
@@ -30,26 +32,29 @@ _NAMES = [
     ("wtfpl", "wtfpl", "wtfpl"),
     ("boost-1", "boost", "boost(?: software)?(?: license)?(?: version)? 1 0"),
     ("artistic-2", "artistic", "artistic(?: license)?(?: version)? 2(?: 0)?"),
-    ("python-2", "python", "(?:python software foundation|psf|python)(?: license)?(?: version)? 2(?: 0)?"),
+    ("python-2", "python", "python(?: software foundation)?(?: license)?(?: version)? 2(?: 0)?"),
+    ("python-2", "psf", "psf(?: license)?(?: version)? 2(?: 0)?"),
     ("eupl-1.2", "eupl", "eupl(?: version| v)? 1 2"),
-    ("ofl-1.1", "ofl", "(?:sil )?(?:ofl|open font license)(?: version)? 1 1"),
+    ("ofl-1.1", "ofl", "(?:sil )?ofl(?: version)? 1 1"),
+    ("ofl-1.1", "open font", "(?:sil )?open font license(?: version)? 1 1"),
     ("odbl-1", "odbl", "odbl(?: version| v)? 1 0"),
     ("cc0-1", "cc0", "cc0(?: 1 0)?"),
     ("cddl-1", "cddl", "cddl(?: version)? 1(?: 0)?"),
 ]
 _NAMES += [
-    (f"{short}-{version}", keyword, f"(?:{short}|(?:gnu )?{name})(?: license)?(?: version| v)? {version.replace('.', ' ')}(?: 0)?(?: only| or later)?")
-    for short, keyword, name, versions in [
-        ("gpl", "g", "general public", ("1", "2", "3")),
-        ("lgpl", "l", "(?:lesser|library) general public", ("2", "2.1", "3")),
-        ("agpl", "a", "affero general public", ("1", "3")),
-        ("mpl", "m", "mozilla public", ("1", "1.1", "2")),
-        ("epl", "e", "eclipse public", ("1", "2")),
+    (f"{short}-{version}", keyword, f"{name}(?: license)?(?: version| v)? {version.replace('.', ' ')}(?: 0)?(?: only| or later)?")
+    for short, long, versions in [
+        ("gpl", "general public", ("1", "2", "3")),
+        ("lgpl", "(?:lesser|library) general public", ("2", "2.1", "3")),
+        ("agpl", "affero general public", ("1", "3")),
+        ("mpl", "mozilla public", ("1", "1.1", "2")),
+        ("epl", "eclipse public", ("1", "2")),
     ]
+    for keyword, name in [(short, short), (long.split(")")[-1].strip(), f"(?:gnu )?{long}")]
     for version in versions
 ]
 _NAMES += [
-    (f"cc-{terms}-{version}", "c", f"(?:cc|creative commons) {words} {version.replace('.', ' ')}(?: international| unported)?")
+    (f"cc-{terms}-{version}", keyword, f"{keyword} {words} {version.replace('.', ' ')}(?: international| unported)?")
     for terms, words in [
         ("by", "(?:by|attribution)"),
         ("by-sa", "(?:by sa|attribution sharealike)"),
@@ -59,6 +64,7 @@ _NAMES += [
         ("by-nc-nd", "(?:by nc nd|attribution noncommercial noderivatives)"),
     ]
     for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+    for keyword in ("cc", "creative commons")
 ]
 
 # Ways to name a license, the most telling first: importance, confidence and pattern around the name.

@@ -1,6 +1,7 @@
 """Archives, repetition, licenses, personal data and benchmark passages on small rows made up here."""
 
 import hashlib
+import re
 
 from kinlog.llm import decontaminate, licenses, pii, repetition, warc
 
@@ -44,6 +45,26 @@ def test_licenses(spark):
     assert [x.label for x in rows[5].findings] == ["cc-by-nc-sa-4.0"]  # not also the license named inside it
 
 
+def _notices(pattern):
+    """Every way to fill the alternatives of a rule's pattern, without its optional parts."""
+    pattern = re.sub(r"\(\?<?!\[\^ \]\)", "", pattern)
+    while "?:" in pattern:
+        inner = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+        if not inner[2] and "|" in inner[1]:
+            return [n for x in inner[1].split("|") for n in _notices(pattern[: inner.start()] + x + pattern[inner.end() :])]
+        pattern = pattern[: inner.start()] + ("" if inner[2] else inner[1]) + pattern[inner.end() :]
+    return [pattern]
+
+
+def test_every_license_name_passes_its_keyword(spark):
+    notices = [(label, n) for rank, label, _, _, pattern in licenses.RULES if rank in (1, 4) for n in _notices(pattern)]
+    assert {"sil open font license 1 1", "spdx license identifier expat", "x11 license"} & {n for _, n in notices}
+    texts = [(i, n) for i, (_, n) in enumerate(notices)]
+    rows = licenses.find_licenses(spark.createDataFrame(texts, "doc_id long, text string").repartition(4)).collect()
+    missed = [notices[r.doc_id] for r in rows if notices[r.doc_id][0] not in {x.label for x in r.findings}]
+    assert len(rows) == len(notices) and not missed
+
+
 def test_personal_data_rules():
     # Invented addresses and numbers.
     text = "x a.b@mail.example.org, a@b 10.0.0.1 300.1.1.1 4111 1111 1111 1111 and +49 (30) 1234-567"
