@@ -78,8 +78,87 @@ _FORMS = [
 #: Rules in order: importance, label, keyword, confidence, pattern.
 RULES = [(rank, label, keyword, sure, f"(?<![^ ]){form.format(name)}(?![^ ])") for rank, sure, form in _FORMS for label, keyword, name in _NAMES]
 
+_GRANT = "permission is hereby granted free of charge"
+_COPY = "(?: to any person obtaining a copy(?: of this software(?: and associated documentation files)?)?)?"
+_FORMS_OF_USE = "redistribution and use in source and binary forms"
+_ANY_PURPOSE = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+
+
+def _before(opening: str, words: int, later: str) -> str:
+    """``opening``, if ``later`` follows within so many words and before the next text that opens alike."""
+    return f"(?=(?: (?!{opening} )[^ ]+){{0,{words}}} {later}(?![^ ]))"
+
+
+# Standard headers and telling sentences: label, keyword, pattern. Of texts that open alike, the first that fits counts.
+_SENTENCES = [
+    ("mit-0", _GRANT, _GRANT + _COPY + _before(_GRANT, 70, "furnished to do so the software is provided")),
+    ("mit", _GRANT, _GRANT + _COPY),
+    ("ncsa", _GRANT, f"{_GRANT} to any person obtaining a copy of this software and associated documentation files the software to deal with the software"),
+    ("boost-1", _GRANT, f"{_GRANT} to any person or organization obtaining a copy of the software"),
+    ("ofl-1.1", _GRANT, f"{_GRANT} to any person obtaining a copy of the font software"),
+    ("unicode", _GRANT, f"{_GRANT} to any person obtaining a copy of(?: the unicode)? data files"),
+    ("apache-1.1", _FORMS_OF_USE, _FORMS_OF_USE + _before(_FORMS_OF_USE, 200, "software developed by the apache software foundation")),
+    ("openssl", _FORMS_OF_USE, _FORMS_OF_USE + _before(_FORMS_OF_USE, 200, "software developed by the openssl project")),
+    ("bsd-4-clause", _FORMS_OF_USE, _FORMS_OF_USE + _before(_FORMS_OF_USE, 150, "advertising materials mentioning features or use")),
+    ("bsd-3-clause", _FORMS_OF_USE, _FORMS_OF_USE + _before(_FORMS_OF_USE, 150, "to endorse or promote products derived from this software")),
+    ("bsd-2-clause", _FORMS_OF_USE, _FORMS_OF_USE + _before(_FORMS_OF_USE, 80, "redistributions in binary form must reproduce")),
+    ("bsd", _FORMS_OF_USE, _FORMS_OF_USE),
+    ("0bsd", "permission to use copy", f"{_ANY_PURPOSE} the software is provided"),
+    ("isc", "permission to use copy", f"{_ANY_PURPOSE}(?: provided that the above copyright notice)?(?! the software is provided)"),
+    ("postgresql", "permission to use copy", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("hpnd", "permission to use copy", "permission to use copy modify and distribute this software and its documentation for any purpose(?: and)? without fee is hereby granted"),
+    ("zlib", "altered source versions", "altered source versions must be plainly marked as such"),
+    ("zlib", "permission is granted to anyone", "permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck", "do what the fuck you want to(?: public license)?"),
+    ("beerware", "whatever you want", "as long as you retain this notice you can do whatever you want with this stuff"),
+    ("json", "good not evil", "the software shall be used for good not evil"),
+    ("cc0-1", "waived all copyright", "waived all copyright and related or neighboring rights"),
+    ("cc0-1", "publicdomain zero", "creativecommons org publicdomain zero 1 0"),
+    ("artistic-2", "free software package", "this license establishes the terms under which a given free software package may be copied"),
+    ("python-2", "python software foundation", "this license agreement is between the python software foundation"),
+    ("apache-2", "apache org licenses", "apache org licenses license 2 0(?: txt| html)?"),
+    ("apache-2", "except in compliance", "you may not use this file except in compliance with the license(?= you may obtain a copy of the license at(?: https?)?(?: www)? apache org licenses license 2 0)"),
+    ("mpl-2", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-1.1", "mozilla public license", "subject to the mozilla public license version 1 1"),
+    ("epl-1", "eclipse public license", "under the terms of the eclipse public license v(?:ersion )?1 0"),
+    ("epl-2", "eclipse public license", "under the terms of the eclipse public license(?: v| version|) ?2 0"),
+    ("cddl-1", "common development and distribution license", "subject to the terms of the common development and distribution license(?: version 1 0)?"),
+    ("eupl-1.2", "european union public licen", "european union public licen[cs]e(?: eupl)? v(?:ersion)? ?1 2"),
+    ("odbl-1", "open database license", "made available under the open database license"),
+    ("ms-pl", "accept this license", "if you use the software you accept this license"),
+    ("mit", "opensource org licenses mit", "opensource org licenses mit(?: license)?(?: php| html)?"),
+    ("bsd-2-clause", "opensource org licenses bsd", "opensource org licenses bsd 2 clause"),
+    ("bsd-3-clause", "opensource org licenses bsd", "opensource org licenses bsd 3 clause"),
+]
+_SENTENCES += [
+    (f"{short}-{version}", f"gnu {name} license", f"gnu {name} license {words}{version.replace('.', ' ')}{after}")
+    for short, name, versions in [
+        ("gpl", "general public", ("1", "2", "3")),
+        ("lgpl", "library general public", ("2",)),
+        ("lgpl", "lesser general public", ("2", "2.1", "3")),
+        ("agpl", "affero general public", ("3",)),
+    ]
+    for version in versions
+    for words, after in [
+        ("as published by the free software foundation(?: inc)?(?: either)? version ", "(?! [0-9](?![^ ]))(?: of the license)?(?: or at your option any later version)?"),
+        ("version ", " as published by the free software foundation"),
+        ("version ", " (?:[0-9]{1,2} )?(?:february|june|november) (?:1989|1991|1999|2007)"),
+    ]
+]
+_SENTENCES += [
+    (f"cc-{terms}-{version}", "creativecommons org licenses", f"creativecommons org licenses {terms.replace('-', ' ')} {version.replace('.', ' ')}")
+    for terms in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
+    for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+]
+RULES += [(5, label, keyword, 1.0, f"(?<![^ ]){pattern}(?![^ ])") for label, keyword, pattern in _SENTENCES]
+
 # What a text must hold for any rule or phrase to match it, whatever separates the words.
-_TRACE = rf"(?i)licen[cs]|under[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]|cc{_SPLIT}by{_SPLIT}nc"
+_TRACE = (
+    r"(?i)licen[cs]|under[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]|" + "|".join(words.replace(" ", _SPLIT) for words in (
+        "cc by nc", "hereby granted", "redistribution and use", "altered source", "granted to anyone", "unencumbered",
+        "the fuck", "whatever you want", "good not evil", "waived all copyright", "publicdomain zero"))
+)
 
 
 def _rules(rows: list[tuple]) -> Column:

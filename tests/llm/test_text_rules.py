@@ -65,6 +65,38 @@ def test_every_license_name_passes_its_keyword(spark):
     assert len(rows) == len(notices) and not missed
 
 
+def test_standard_headers_and_license_texts(spark):
+    gnu = "under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    use = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    binary = " provided that: 1. Redistributions in binary form must reproduce the above copyright notice."
+    endorse = " The names may not be used to endorse or promote products derived from this software."
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = {
+        gnu.format("", 3): "gpl-3", gnu.format("Lesser ", "2.1"): "lgpl-2.1", gnu.format("Affero ", 3): "agpl-3",
+        "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991": "gpl-2",
+        grant: "mit", "Permission is hereby granted, free of charge": "mit",
+        grant + ", and to permit persons to whom it is furnished to do so.\nTHE SOFTWARE IS PROVIDED": "mit-0",
+        use: "bsd", use + binary: "bsd-2-clause", use + binary + endorse: "bsd-3-clause",
+        use + binary + " All advertising materials mentioning features or use of it" + endorse: "bsd-4-clause",
+        f"{use}{binary} {use}{binary}{endorse}": "bsd-2-clause,bsd-3-clause",
+        isc + ", provided that the above copyright notice": "isc", isc + ". THE SOFTWARE IS PROVIDED": "0bsd",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa-4.0", "redistribution of wealth": "",
+    }
+    rows = licenses.find_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    found = {r.doc_id: ",".join(sorted({x.label for x in r.findings})) for r in rows}
+    assert found == dict(enumerate(texts.values()))
+
+
+def test_every_license_sentence_passes_both_gates(spark):
+    plain = [(label, n) for rank, label, _, _, pattern in licenses.RULES if rank == 5 and not re.search(r"\(\?=|\[0-9\]\{|\[cs\]", pattern)
+             for n in _notices(re.sub(r"\(\?!(?:[^()]|\([^()]*\))*\)", "", pattern).replace(" ?", " "))]
+    texts = [(i, n) for i, (_, n) in enumerate(plain)]
+    rows = licenses.find_licenses(spark.createDataFrame(texts, "doc_id long, text string").repartition(4)).collect()
+    assert len(plain) > 60 and not [plain[r.doc_id] for r in rows if plain[r.doc_id][0] not in {x.label for x in r.findings}]
+
+
 def test_personal_data_rules():
     # Invented addresses and numbers.
     text = "x a.b@mail.example.org, a@b 10.0.0.1 300.1.1.1 4111 1111 1111 1111 and +49 (30) 1234-567"
