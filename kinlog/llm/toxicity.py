@@ -1,7 +1,7 @@
 """Toxicity of texts by two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
-Both models count in how many labelled texts a word, or a pair of frequent words, occurs, discount the
-counts, and fall back on one shared distribution: how many neighbours a word has in the whole corpus. The
+Both models count in how many labelled texts a word, or a pair of words, occurs, discount the counts, and
+fall back on one shared distribution: how many different words precede a word in the whole corpus. The
 discount is three standard errors of a count, so an expression of fewer than ten texts is equally likely
 under both models and says nothing. A text's score compares the two log-likelihoods per word, over the
 whole text and over its most suspicious window.
@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinlog.llm.words import slices, word_hashes
+from kinlog.llm.words import mix, slices, word_hashes
 from kinlog.session import materialize
 
-_WORDS = 1 << 18  # words are told apart by so many hash values
-_FREQUENT = 1 << 10  # pairs are counted among so many frequent words
+_RARE = 9  # counts up to this are discounted to 0
+_SHARE = 16  # one of so many word pairs is counted to size the shared distribution
 _WINDOW = 8  # words
 
 
@@ -29,33 +29,42 @@ def _discounted(counts: np.ndarray) -> np.ndarray:
     return np.maximum(counts - 3 * np.sqrt(counts), 0)
 
 
-def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, starts = word_hashes(texts)
-    return (hashes >> np.uint64(46)).astype(np.int64), starts
+def _pair_keys(words: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word with the next."""
+    return mix(mix(words[:-1]) + words[1:])
+
+
+def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Place of each key in a sorted table, or -1."""
+    if not len(table):
+        return np.full(len(keys), -1)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return np.where(table[at] == keys, at, -1)
 
 
 @dataclass
 class Model:
-    """Fixed-size tables for both classes; ``weights`` turn the two log-ratios into a score."""
-
-    word: np.ndarray  # log-ratio of each word by itself
-    ordinary: np.ndarray  # its probability in ordinary texts, and in toxic ones
-    toxic: np.ndarray
-    rank: np.ndarray  # place of a word among the frequent ones, or -1
-    pairs: np.ndarray  # [class, left, right]: discounted probability of a pair
-    rest: np.ndarray  # [class, left]: what the left word leaves to single words
+    """Log-ratios of words and pairs by their 64-bit hashes; ``weights`` turn a text's two figures into a score.
+
+    Only words and pairs with a discounted count above 0 are listed, as all others have the shared fallback alone.
+    The last element of ``alone`` and ``after`` is for every other word.
+    """
+
+    words: np.ndarray  # sorted hashes
+    alone: np.ndarray  # log-ratio of each word by itself
+    after: np.ndarray  # what a word adds to that of the next one, if their pair isn't listed
+    pairs: np.ndarray  # sorted hashes
+    together: np.ndarray  # log-ratio of each pair's second word; one element more than ``pairs``
     weights: np.ndarray
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """Per text: 1, mean log-ratio of all words, largest mean of any window, whether there are words."""
-        words, starts = _buckets(texts)
-        ratio = self.word[words]
-        rank = self.rank[words]
-        at = np.flatnonzero((rank[:-1] >= 0) & (rank[1:] >= 0)) + 1
-        at = at[~np.isin(at, starts)]
-        left, right, w = rank[at - 1], rank[at], words[at]
-        toxic = self.pairs[1, left, right] + self.rest[1, left] * self.toxic[w]
-        ratio[at] = np.log(toxic / (self.pairs[0, left, right] + self.rest[0, left] * self.ordinary[w]))
+        words, starts = word_hashes(texts)
+        at = _find(self.words, words)
+        ratio = self.alone[at]
+        pair = np.flatnonzero((at[:-1] >= 0) & _inside(starts, len(words)))
+        listed = _find(self.pairs, _pair_keys(words)[pair]) if len(pair) else pair
+        ratio[pair + 1] = np.where(listed >= 0, self.together[listed], ratio[pair + 1] + self.after[at[pair]])
         total = np.concatenate([[0.0], np.cumsum(ratio, dtype=np.float64)])
         out = np.zeros((len(texts), 4))
         out[:, 0] = 1
@@ -69,36 +78,72 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.weights, -30, 30)))
 
 
-def _summed(rows: DataFrame, count, size: int, columns: int) -> np.ndarray:
-    """Sum what ``count`` finds in each batch: a table of fixed size, whatever the number of rows."""
+def _inside(starts: np.ndarray, size: int) -> np.ndarray:
+    """For each word but the last: whether the next one is in the same text."""
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    return text[1:] == text[:-1] if size else np.zeros(0, bool)
+
+
+def _texts_with(keys: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the distinct keys, in how many texts of each class they occur, and the place and class of each such case."""
+    distinct, first, index = np.unique(keys, return_index=True, return_inverse=True)
+    size = max(len(distinct), 1)
+    found = np.unique(text * size + index)
+    kind = toxic[found // size]
+    return first, np.stack([np.bincount(found[kind == c] % size, minlength=len(distinct)) for c in (0, 1)]), first[found % size], kind
+
+
+def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64) if c.dtype != np.uint64 else c.view(np.int64)) for c in columns], names.split())
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per word: texts of each class that hold it, and cases of a text with a pair that starts with it."""
+    for batch in batches:
+        for part in slices(batch):
+            words, starts = word_hashes(part.column("text"))
+            text, toxic = np.repeat(np.arange(part.num_rows), np.diff(starts)), np.asarray(part.column("toxic"))
+            first, count, _, _ = _texts_with(words, text, toxic)
+            pair = np.flatnonzero(_inside(starts, len(words)))
+            _, _, left, kind = _texts_with(_pair_keys(words)[pair] if len(pair) else words[:0], text[pair], toxic)
+            left = _find(words[first], words[pair[left]])
+            yield _batch("k c0 c1 t0 t1", words[first], *count, *(np.bincount(left[kind == c], minlength=len(first)) for c in (0, 1)))
+
+
+def _pair_counts(table: np.ndarray):
+    """Per pair of listed words: texts of each class that hold it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((columns, size), np.int64)
         for batch in batches:
             for part in slices(batch):
-                total += count(part)
-        found = np.flatnonzero(total.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(x[found]) for x in total)], ["k", *(f"c{i}" for i in range(columns))])
+                words, starts = word_hashes(part.column("text"))
+                text, at = np.repeat(np.arange(part.num_rows), np.diff(starts)), _find(table, words)
+                pair = np.flatnonzero(_inside(starts, len(words)) & (at[:-1] >= 0) & (at[1:] >= 0))
+                first, count, _, _ = _texts_with(at[pair] * len(table) + at[pair + 1], text[pair], np.asarray(part.column("toxic")))
+                yield _batch("a b c0 c1", at[pair[first]], at[pair[first] + 1], *count)
 
-    names = [f"c{i}" for i in range(columns)]
-    summed = rows.mapInArrow(run, "k bigint, " + ", ".join(f"{n} bigint" for n in names)).groupBy("k").agg(*(F.sum(n).alias(n) for n in names))
-    table = summed.toArrow()  # at most ``size`` rows
-    out = np.zeros((columns, size))
-    out[:, np.asarray(table["k"])] = [np.asarray(table[n]) for n in names]
-    return out
+    return run
 
 
-def _neighbours(part: pa.RecordBatch) -> np.ndarray:
-    """How many different words precede each word in this part of the corpus."""
-    words, _ = _buckets(part.column("text"))
-    pairs = np.unique(words[:-1] * _WORDS + words[1:])
-    return np.bincount(pairs % _WORDS, minlength=_WORDS)[None]
+def _neighbours(table: np.ndarray):
+    """Distinct pairs in each slice: place of the second word and the first word; place -1 has a fixed share of all pairs."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words, starts = word_hashes(part.column("text"))
+                pair = np.flatnonzero(_inside(starts, len(words)))
+                if len(pair):
+                    keys, first = np.unique(_pair_keys(words)[pair], return_index=True)
+                    at, some = _find(table, words), keys % np.uint64(_SHARE) == 0
+                    left, right = at[pair[first]], at[pair[first] + 1]
+                    # Short numbers for listed words pack well in a shuffle.
+                    left = np.where(left >= 0, left, words[pair[first]].view(np.int64))
+                    order = np.lexsort([left, right])
+                    order = order[right[order] >= 0]
+                    yield _batch("k n", np.append(right[order], np.full(some.sum(), -1)), np.append(left[order], keys[some].view(np.int64)))
 
-def _texts_with(keys: np.ndarray, text: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
-    """In how many ordinary and toxic texts each key occurs; ``text`` is the text of each key."""
-    found = np.unique(text * size + keys)
-    return np.stack([np.bincount(found[toxic[found // size] == c] % size, minlength=size) for c in (0, 1)])
+    return run
 
 
 def _fit_weights(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
@@ -110,48 +155,48 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
     return w
 
 
-def train(docs: DataFrame, labels: DataFrame, part: Column, most: int = 20_000) -> Model:
+def train(docs: DataFrame, labels: DataFrame, part: Column) -> Model:
     """Fit both models on labelled documents, and their shared fallback on all documents.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1; other rows are left out, and of repeated ids the
-    largest counts). At most ``most`` labelled rows are used, picked by a hash of their id. ``part`` is a
-    condition on ``doc_id``: where it is true, a row's words are counted; the other rows set the weights of
-    the score. Without labels of both classes every text gets the share of toxic ones, or 0.
+    largest counts). ``part`` is a condition on ``doc_id``: where it is true, a row's words are counted; the
+    other rows set the weights of the score. Without labels of both classes every text gets the share of
+    toxic ones, or 0.
     """
-    picked = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("counted", part)
-    # ``most`` bounds the rows that are sent to every task.
-    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"))
+    picked = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    # Two numbers a label are sent to every task, so that no text is shuffled.
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked.withColumn("counted", part)), "doc_id")
     counted = sample.where("counted").select("text", "toxic")
-
-    cont = _summed(docs.select("text"), _neighbours, _WORDS, 1)[0] + 1
-    shared = cont / cont.sum()
-
-    def words_by_class(part: pa.RecordBatch) -> np.ndarray:
-        words, starts = _buckets(part.column("text"))
-        text = np.repeat(np.arange(part.num_rows), np.diff(starts))
-        return _texts_with(words, text, np.asarray(part.column("toxic")), _WORDS)
-
-    words = _summed(counted, words_by_class, _WORDS, 2)
-    kept = _discounted(words) / np.maximum(words.sum(axis=1), 1)[:, None]
-    single = kept + (1 - kept.sum(axis=1))[:, None] * shared
-
-    frequent = np.argsort(-words.sum(axis=0), kind="stable")[:_FREQUENT]
-    rank = np.full(_WORDS, -1)
-    rank[frequent] = np.arange(_FREQUENT)
-
-    def pairs_by_class(part: pa.RecordBatch) -> np.ndarray:
-        words, starts = _buckets(part.column("text"))
-        text = np.repeat(np.arange(part.num_rows), np.diff(starts))
-        left, right = rank[words[:-1]], rank[words[1:]]
-        ok = (left >= 0) & (right >= 0) & (text[:-1] == text[1:])
-        return _texts_with((left * _FREQUENT + right)[ok], text[1:][ok], np.asarray(part.column("toxic")), _FREQUENT**2)
-
-    pairs = _summed(counted, pairs_by_class, _FREQUENT**2, 2).reshape(2, _FREQUENT, _FREQUENT)
-    pairs = _discounted(pairs) / (pairs.sum(axis=2) + words[:, frequent] + 1)[:, :, None]
-    rest = 1 - pairs.sum(axis=2)
-
-    model = Model(np.log(single[1] / single[0]), single[0], single[1], rank, pairs, rest, np.zeros(4))
+    sums = lambda *names: [F.sum(n).alias(n) for n in names]
+
+    counts = materialize(counted.mapInArrow(_word_counts, "k long, c0 long, c1 long, t0 long, t1 long").groupBy("k").agg(*sums("c0", "c1", "t0", "t1")))
+    size = np.array([x or 0 for x in counts.agg(*sums("c0", "c1")).first()], float)
+    listed = counts.where(F.greatest("c0", "c1") > _RARE).toArrow()
+    table = np.asarray(listed["k"]).view(np.uint64)
+    order = np.argsort(table)
+    table = table[order]
+    words, starting = (np.stack([np.asarray(listed[n], float)[order] for n in names]) for names in (("c0", "c1"), ("t0", "t1")))
+
+    found = docs.select("text").mapInArrow(_neighbours(table), "k long, n long").distinct().groupBy("k").count().toArrow()
+    near = np.zeros(len(table) + 1)
+    near[np.asarray(found["k"])] = np.asarray(found["count"])
+    shared = np.maximum(near[:-1], 1) / max(near[-1] * _SHARE, near[:-1].sum(), 1)
+
+    kept = _discounted(words) / np.maximum(size, 1)[:, None]
+    left_over = 1 - kept.sum(axis=1)
+    single = kept + left_over[:, None] * shared
+
+    pairs = counted.mapInArrow(_pair_counts(table), "a long, b long, c0 long, c1 long").groupBy("a", "b").agg(*sums("c0", "c1"))
+    pairs = pairs.where(F.greatest("c0", "c1") > _RARE).toArrow()
+    a, b = np.asarray(pairs["a"]), np.asarray(pairs["b"])
+    together = _discounted(np.stack([np.asarray(pairs[n], float) for n in ("c0", "c1")])) / (starting + words + 1)[:, a]
+    rest = 1 - np.stack([np.bincount(a, x, minlength=len(table)) for x in together])
+    together += rest[:, a] * single[:, b]
+    keys = mix(mix(table[a]) + table[b])
+    order = np.argsort(keys)
+
+    ratio = lambda x: np.log(x[1] / x[0])
+    model = Model(table, np.append(ratio(single), ratio(left_over)), np.append(ratio(rest), 0), keys[order], np.append(ratio(together)[order], 0), np.zeros(4))
     shared_model = docs.sparkSession.sparkContext.broadcast(model)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +209,7 @@ def train(docs: DataFrame, labels: DataFrame, part: Column, most: int = 20_000)
     x, y = np.stack([np.asarray(rows[c]) for c in "abcd"], axis=1), np.asarray(rows["y"], float)
     order = np.lexsort([*x.T, y])  # sums don't depend on the order of tasks
     model.weights = _fit_weights(x[order], y[order])
-    if not 0 < y.sum() < len(y) or not words.any(axis=1).all():
+    if not 0 < y.sum() < len(y) or not size.all():
         mean = np.clip(y.mean() if len(y) else 0, 1e-9, 1 - 1e-9)
         model.weights = np.array([np.log(mean / (1 - mean)), 0, 0, 0])
     return model

@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kinlog.llm import jaccard, toxicity
@@ -59,3 +62,17 @@ def test_toxicity_of_held_out_texts(spark):
     assert right >= 95 and 0 <= scores[900] == scores[901] <= 1
     nothing = toxicity.train(docs, labels.where("false"), F.lit(True))
     assert max(r.score for r in toxicity.score(docs, nothing).collect()) < 0.01
+
+
+def test_words_with_similar_hashes_are_told_apart(spark):
+    names = np.array([f"name{i}" for i in range(2_000_000)], object)
+    top = lambda words: pd.util.hash_array(words, categorize=False) >> np.uint64(46)
+    alike = names[top(names) == top(np.array(["badword"], object))[0]][0]
+    rng = random.Random(6)
+    rows = [(i, " ".join([f"w{rng.randrange(50)}" for _ in range(30)] + ["badword"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(300)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    models = [toxicity.train(docs.repartition(n), labels, F.col("doc_id") % 4 != 0) for n in (1, 7)]
+    insult, ordinary, other = models[0].score(pa.array(["w1 badword w2", f"w1 {alike} w2", "w1 unknown w2"]))
+    assert insult > 0.5 > ordinary and abs(ordinary - other) < 1e-9
+    assert np.array_equal(models[0].alone, models[1].alone)  # however the texts are split
