@@ -23,6 +23,7 @@ from kinlog.session import materialize
 _RARE = 9  # counts up to this are discounted to 0
 _SHARE = 16  # one of so many word pairs is counted to size the shared distribution
 _WINDOW = 8  # words
+_TOXIC = 0.3  # the score from which a text counts as toxic
 
 
 def _discounted(counts: np.ndarray) -> np.ndarray:
@@ -228,7 +229,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
 
 
-def reject_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+def reject_toxic(docs: DataFrame, model: Model, threshold: float = _TOXIC) -> DataFrame:
     """Leave out rows whose text scores ``threshold`` or more; all columns stay."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -251,7 +252,7 @@ def fitted(spark: SparkSession, docs: DataFrame, tables: str) -> Model:
     return train(docs, labels, fold() != 3)
 
 
-def toxicity_scores(spark: SparkSession, tables: str, threshold: float = 0.3) -> DataFrame:
+def toxicity_scores(spark: SparkSession, tables: str, threshold: float = _TOXIC) -> DataFrame:
     """Score every document, and mark those of the held-out fold."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     scored = score(docs, fitted(spark, docs, tables))

@@ -76,3 +76,10 @@ def test_words_with_similar_hashes_are_told_apart(spark):
     insult, ordinary, other = models[0].score(pa.array(["w1 badword w2", f"w1 {alike} w2", "w1 unknown w2"]))
     assert insult > 0.5 > ordinary and abs(ordinary - other) < 1e-9
     assert np.array_equal(models[0].alone, models[1].alone)  # however the texts are split
+
+
+def test_texts_marked_toxic_are_left_out(spark):
+    none = np.zeros(0, np.uint64)
+    model = toxicity.Model(none, np.zeros(1), np.zeros(1), none, np.zeros(1), np.array([np.log(0.4 / 0.6), 0, 0, 0]))
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    assert 0.3 < toxicity.score(docs, model).first().score < 0.5 and toxicity.reject_toxic(docs, model).isEmpty()
