@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinlog.llm.components import components
+from kinlog.llm.joins import join_ids
 from kinlog.llm.words import mix, ngram_hashes, slices, word_hashes
 from kinlog.session import materialize
 
@@ -131,7 +132,7 @@ def _similar(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFram
     pairs = pairs.join(sketched.toDF("a", "x"), "a").join(sketched.toDF("b", "y"), "b").where(_near("x", "y")).select("a", "b")
     pairs = materialize(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id").dropDuplicates(["doc_id"]))
+    texts = materialize(join_ids(docs.select(F.col("doc_id").cast("long"), "text"), ids).dropDuplicates(["doc_id"]))
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
@@ -147,13 +148,17 @@ def link_similar(docs: DataFrame) -> DataFrame:
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     # Texts with equal sets are one class; only its smallest document takes part in the join.
     classes = materialize(filled.groupBy("total", "parity", "n_shingles").agg(F.min("doc_id").alias("class_id")))
-    ones = filled.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    ones = join_ids(filled, classes.select(F.col("class_id").alias("doc_id")), "left_semi")
     same = Window.partitionBy("key")
     keys = ones.select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.select("*", F.min("doc_id").over(same).alias("hub_id"), F.max("doc_id").over(same).alias("last"))
-    shared = materialize(shared.where("hub_id != last").drop("last"))
+    # A passage that several texts share gives them many equal blocks. Blocks with the same texts are told by two sums
+    # of hashes, and one of them is enough. (Sums of 32-bit numbers have room for two billion texts.)
+    digest = F.xxhash64("doc_id")
+    halves = [F.sum(x.bitwiseAND(F.lit(0xFFFFFFFF))).over(same) for x in (digest, F.shiftright(digest, 32))]
+    met = keys.select("doc_id", F.min("doc_id").over(same).alias("hub_id"), F.max("doc_id").over(same).alias("last"), *(h.alias(f"h{i}") for i, h in enumerate(halves)))
+    shared = materialize(met.where("hub_id != last").select(F.xxhash64("h0", "h1", "hub_id", "last").alias("key"), "doc_id", "hub_id").distinct())
     sketch = F.struct("doc_id", "n_shingles", *_SKETCH)
-    sketched = materialize(ones.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", sketch.alias("own")).dropDuplicates(["doc_id"]))
+    sketched = materialize(join_ids(ones, shared.select("doc_id").distinct(), "left_semi").select("doc_id", sketch.alias("own")).dropDuplicates(["doc_id"]))
     # First each text meets the smallest text of its blocks, which settles most of a large group of copies.
     # Then texts of one block meet only if no links join them yet, so nothing is missed.
     pairs = shared.where("doc_id != hub_id").select(F.col("doc_id").alias("a"), F.col("hub_id").alias("b")).distinct()
@@ -163,7 +168,6 @@ def link_similar(docs: DataFrame) -> DataFrame:
     placed = placed.select("*", F.min("component").over(same).alias("least"), F.max("component").over(same).alias("most"))
     # The whole sketch decides inside the join, so texts that are alike only in part make no pairs.
     apart = placed.where("least != most and doc_id != hub_id").select("key", "component", "doc_id").join(sketched.select("doc_id", "own.n_shingles", *(f"own.{p}" for p in _SKETCH)), "doc_id")
-    apart = materialize(apart)
     meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _near("x", "y")
     pairs = apart.alias("x").join(apart.alias("y"), meet).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     more = materialize(_similar(pairs, sketched, docs))
@@ -181,7 +185,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Of rows with one ``doc_id``, one stays. Rows without ``doc_id`` stay.
     """
     linked = materialize(link_similar(docs).select("doc_id", "component_id"))
-    rest = docs.join(linked.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    rest = join_ids(docs, linked.where("doc_id != component_id").select("doc_id").distinct(), "left_anti")
     repeated = materialize(linked.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if not repeated.isEmpty():
         rest = rest.join(repeated, "doc_id", "left_anti").unionByName(rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
