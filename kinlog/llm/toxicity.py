@@ -1,10 +1,11 @@
 """Toxicity of texts by two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
 Both models count in how many labelled texts a word, or a pair of words, occurs, discount the counts, and
-fall back on one shared distribution: how many different words precede a word in the whole corpus. The
-discount is three standard errors of a count, so an expression of fewer than ten texts is equally likely
-under both models and says nothing. A text's score compares the two log-likelihoods per word, over the
-whole text and over its most suspicious window.
+fall back on one shared distribution: how many different words precede a word in texts of either kind. The
+discount is five standard errors of the count that chance would give a class. So an expression that three toxic
+texts and no ordinary one hold already speaks for itself, while one that is rare on both sides only has the shared
+fallback. A text's score compares the two log-likelihoods per word, over the whole text and over its most
+suspicious window.
 """
 
 from __future__ import annotations
@@ -17,17 +18,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinlog.llm.joins import SENT
 from kinlog.llm.words import mix, slices, word_hashes
 from kinlog.session import materialize
 
-_RARE = 9  # counts up to this are discounted to 0
-_SHARE = 16  # one of so many word pairs is counted to size the shared distribution
+TUNED = 100_000  # labelled texts, at most, that set the weights of the score
+
+_ERRORS = 5  # standard errors that a count is discounted by
 _WINDOW = 8  # words
 _TOXIC = 0.3  # the score from which a text counts as toxic
 
 
-def _discounted(counts: np.ndarray) -> np.ndarray:
-    return np.maximum(counts - 3 * np.sqrt(counts), 0)
+def _discounted(counts: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """What is left of the counts per class; ``share`` is the part of all cases that a class has."""
+    return np.maximum(counts - _ERRORS * np.sqrt(np.maximum(counts.sum(axis=0) * share[:, None], 0.25)), 0)
+
+
+def _telling(share: np.ndarray) -> Column:
+    """Whether anything is left of ``c0`` or ``c1``."""
+    chance = [F.greatest((F.col("c0") + F.col("c1")) * float(s), F.lit(0.25)) for s in share]
+    return (F.col("c0") > _ERRORS * F.sqrt(chance[0])) | (F.col("c1") > _ERRORS * F.sqrt(chance[1]))
 
 
 def _pair_keys(words: np.ndarray) -> np.ndarray:
@@ -127,22 +137,19 @@ def _pair_counts(table: np.ndarray):
 
 
 def _neighbours(table: np.ndarray):
-    """Distinct pairs in each slice: place of the second word and the first word; place -1 has a fixed share of all pairs."""
+    """Distinct pairs in each slice whose second word is listed: its place, and the first word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 words, starts = word_hashes(part.column("text"))
-                pair = np.flatnonzero(_inside(starts, len(words)))
-                if len(pair):
-                    keys, first = np.unique(_pair_keys(words)[pair], return_index=True)
-                    at, some = _find(table, words), keys % np.uint64(_SHARE) == 0
-                    left, right = at[pair[first]], at[pair[first] + 1]
-                    # Short numbers for listed words pack well in a shuffle.
-                    left = np.where(left >= 0, left, words[pair[first]].view(np.int64))
-                    order = np.lexsort([left, right])
-                    order = order[right[order] >= 0]
-                    yield _batch("k n", np.append(right[order], np.full(some.sum(), -1)), np.append(left[order], keys[some].view(np.int64)))
+                at = _find(table, words)
+                pair = np.flatnonzero(_inside(starts, len(words)) & (at[1:] >= 0))
+                # Short numbers for listed words pack well in a shuffle.
+                left = np.where(at[pair] >= 0, at[pair], words[pair].view(np.int64))
+                _, first = np.unique(_pair_keys(words)[pair] if len(pair) else words[:0], return_index=True)
+                first = first[np.lexsort([left[first], at[pair[first] + 1]])]
+                yield _batch("k n", at[pair[first] + 1], left[first])
 
     return run
 
@@ -157,42 +164,51 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame, part: Column) -> Model:
-    """Fit both models on labelled documents, and their shared fallback on all documents.
+    """Fit both models on labelled documents.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1; other rows are left out, and of repeated ids the
-    largest counts). ``part`` is a condition on ``doc_id``: where it is true, a row's words are counted; the
-    other rows set the weights of the score. Without labels of both classes every text gets the share of
+    largest counts). ``part`` is a condition on ``doc_id``: where it is true, a row's words are counted; up to
+    TUNED of the other rows set the weights of the score. Without labels of both classes every text gets the share of
     toxic ones, or 0.
     """
     picked = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    # Two numbers a label are sent to every task, so that no text is shuffled.
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked.withColumn("counted", part)), "doc_id")
-    counted = sample.where("counted").select("text", "toxic")
+    picked = materialize(picked.withColumn("counted", part))
+    texts = docs.select("doc_id", "text")
+    if picked.count() <= SENT:
+        labelled = texts.join(F.broadcast(picked), "doc_id")  # texts stay where they are, and are read again for every count
+    else:
+        labelled = materialize(texts.join(picked, "doc_id"))
+    counted = labelled.where("counted").select("text", "toxic")
     sums = lambda *names: [F.sum(n).alias(n) for n in names]
 
     counts = materialize(counted.mapInArrow(_word_counts, "k long, c0 long, c1 long, t0 long, t1 long").groupBy("k").agg(*sums("c0", "c1", "t0", "t1")))
-    size = np.array([x or 0 for x in counts.agg(*sums("c0", "c1")).first()], float)
-    listed = counts.where(F.greatest("c0", "c1") > _RARE).toArrow()
+    *size, distinct = (x or 0 for x in counts.agg(*sums("c0", "c1"), F.count("*")).first())
+    size = np.array(size, float)
+    share = size / max(size.sum(), 1)
+    listed = counts.where(_telling(share)).toArrow()
     table = np.asarray(listed["k"]).view(np.uint64)
     order = np.argsort(table)
     table = table[order]
     words, starting = (np.stack([np.asarray(listed[n], float)[order] for n in names]) for names in (("c0", "c1"), ("t0", "t1")))
 
-    found = docs.select("text").mapInArrow(_neighbours(table), "k long, n long").distinct().groupBy("k").count().toArrow()
-    near = np.zeros(len(table) + 1)
+    found = counted.select("text").mapInArrow(_neighbours(table), "k long, n long").distinct().groupBy("k").count().toArrow()
+    near = np.ones(len(table))
     near[np.asarray(found["k"])] = np.asarray(found["count"])
-    shared = np.maximum(near[:-1], 1) / max(near[-1] * _SHARE, near[:-1].sum(), 1)
+    # A word that isn't listed is rare, so it has about as many neighbours as texts. Every word also has an even share.
+    shared = near / max(near.sum() + size.sum() - words.sum(), 1) + 1 / max(distinct, 1)
 
-    kept = _discounted(words) / np.maximum(size, 1)[:, None]
+    kept = _discounted(words, share) / np.maximum(size, 1)[:, None]
     left_over = 1 - kept.sum(axis=1)
     single = kept + left_over[:, None] * shared
 
     pairs = counted.mapInArrow(_pair_counts(table), "a long, b long, c0 long, c1 long").groupBy("a", "b").agg(*sums("c0", "c1"))
-    pairs = pairs.where(F.greatest("c0", "c1") > _RARE).toArrow()
+    pairs = pairs.where(_telling(share)).toArrow()
     a, b = np.asarray(pairs["a"]), np.asarray(pairs["b"])
-    together = _discounted(np.stack([np.asarray(pairs[n], float) for n in ("c0", "c1")])) / (starting + words + 1)[:, a]
+    cases, followed = np.stack([np.asarray(pairs[n], float) for n in ("c0", "c1")]), starting + words + 1
+    together = _discounted(cases, share) / followed[:, a]
     rest = 1 - np.stack([np.bincount(a, x, minlength=len(table)) for x in together])
-    together += rest[:, a] * single[:, b]
+    # Listed pairs fall back on their share in both kinds of texts, or a handful of cases would outweigh a whole text.
+    together += rest[:, a] * (cases.sum(axis=0) / followed.sum(axis=0)[a])
     keys = mix(mix(table[a]) + table[b])
     order = np.argsort(keys)
 
@@ -205,8 +221,9 @@ def train(docs: DataFrame, labels: DataFrame, part: Column) -> Model:
             x = shared_model.value.features(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), *(pa.array(c) for c in x.T)], ["y", "a", "b", "c", "d"])
 
-    kind = sample.schema["toxic"].dataType.simpleString()
-    rows = sample.where("not counted").select("text", "toxic").mapInArrow(features, f"y {kind}, a double, b double, c double, d double").toArrow()
+    tuned = picked.where("not counted").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TUNED)
+    tuned = texts.join(F.broadcast(tuned), "doc_id").select("text", "toxic").mapInArrow(features, "y int, a double, b double, c double, d double")
+    rows = tuned.limit(2 * TUNED).toArrow()  # a document may have several rows
     x, y = np.stack([np.asarray(rows[c]) for c in "abcd"], axis=1), np.asarray(rows["y"], float)
     order = np.lexsort([*x.T, y])  # sums don't depend on the order of tasks
     model.weights = _fit_weights(x[order], y[order])
