@@ -25,6 +25,7 @@ from kinlog.session import materialize
 TUNED = 100_000  # labelled texts, at most, that set the weights of the score
 
 _ERRORS = 5  # standard errors that a count is discounted by
+_PENALTY = 0.01  # on the squares of the weights
 _WINDOW = 8  # words
 _TOXIC = 0.3  # the score from which a text counts as toxic
 
@@ -159,7 +160,7 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), x.T @ (p - y) + 0.1 * w)
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + _PENALTY * np.eye(len(w)), x.T @ (p - y) + _PENALTY * w)
     return w
 
 
