@@ -377,38 +377,110 @@ def fact_coverage(analyzed: DataFrame, bundles: DataFrame) -> DataFrame:
         F.array_except(F.array(F.lit("medication"), F.lit("observation")), present_kinds).alias("missing_kinds"))
 
 
-FINDING_REASONS = [
-    ("invalid_resources", invalid_resources),
-    ("missing_values", missing_values),
-    ("duplicates", duplicate_identities),
-    ("duplicates", duplicate_events),
-    ("unit_mismatches", unit_mismatches),
-    ("unresolved_references", unresolved_references),
-    ("contradictory_statuses", contradictory_statuses),
-    ("conflicting_timestamps", conflicting_timestamps),
-    ("prompt_injection_signals", injection_signals),
-]
+def _entry_findings(analyzed: DataFrame) -> DataFrame:
+    """Findings that one entry shows by itself, and a mark for each fact: ``(bundle_id, category, entry_pos, resource, detail)``."""
+    is_obs, is_med = (F.col("is_fact") & (F.col("resource_type") == t) for t in ("Observation", "MedicationStatement"))
+    units = F.create_map(*[F.lit(x) for code, pair in EXPECTED_OBSERVATION_UNITS.items() for x in (code, "|".join(pair))])
+    unit = lambda kind: F.concat_ws("|", f"{kind}_unit_system", f"{kind}_unit")
+
+    def finding(category: str, detail: Column) -> Column:
+        return F.struct(F.lit(category).alias("category"), detail.cast("string").alias("detail"))
+
+    def other_time(column: str, field: str) -> Column:
+        differs = _nonempty(F.col(column)) & (F.col(column) != F.col("med_effective_time"))
+        return F.when(is_med & differs, finding("conflicting_timestamps", F.lit(field)))
+
+    def each(paths: Column, category: str) -> Column:
+        return F.transform(F.coalesce(paths, F.array().cast("array<string>")), lambda p: finding(category, p))
+
+    single = F.array_compact(F.array(
+        F.when(F.col("invalid_reason").isNotNull(), finding("invalid_resources", F.col("invalid_reason"))),
+        F.when(is_obs & (F.element_at(units, F.col("obs_code")) != unit("obs")), finding("unit_mismatches", unit("obs"))),
+        F.when(is_med & (F.col("med_unit_system") != UCUM), finding("unit_mismatches", F.col("med_unit_system"))),
+        other_time("date_asserted", "dateAsserted"), other_time("timing_event", "timing.event[0]"),
+        F.when(is_obs, finding(_FACT, F.lit("observation"))), F.when(is_med, finding(_FACT, F.lit("medication")))))
+    signals = F.when(F.col("invalid_reason").isNull(), F.col("injection"))
+    found = F.concat(single, each(F.col("missing"), "missing_values"), each(signals, "prompt_injection_signals"))
+    return analyzed.select("bundle_id", "entry_pos", F.col("identity").alias("resource"), F.explode(found).alias("f")) \
+        .select("bundle_id", "f.category", "entry_pos", "resource", "f.detail")
+
+
+def _shared_key_findings(analyzed: DataFrame) -> DataFrame:
+    """Findings that take several entries of a bundle, all from one shuffle by what the entries have in common."""
+    is_med = F.col("resource_type") == "MedicationStatement"
+    of_kind = lambda name: F.when(is_med, F.col(f"med_{name}")).otherwise(F.col(f"obs_{name}"))
+    what = F.when(is_med, F.col("med_medication")).otherwise(F.col("obs_code"))
+
+    def key(rule: str, *parts: Column) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), F.array(*[p.cast("string") for p in parts]).alias("key"))
+
+    refers = F.col("invalid_reason").isNull() & F.col("resource_type").isin("Observation", "MedicationStatement") \
+        & _nonempty(F.col("subject_reference"))
+    keys = F.array_compact(F.array(
+        key("identity", F.col("identity")),
+        F.when(F.col("is_fact"), key("event", F.col("resource_type"), what, of_kind("effective_time"), of_kind("subject"))),
+        F.when(F.col("is_fact") & is_med, key("dose", F.col("med_subject"), what, F.col("med_effective_time"))),
+        F.when(F.col("full_url").isNotNull(), key("target", F.col("full_url"))),
+        F.when(F.col("resource_type").isNotNull() & F.col("resource_id").isNotNull(),
+               key("target", F.concat_ws("/", "resource_type", "resource_id"))),
+        F.when(refers, key("source", F.col("subject_reference")))))
+    rows = analyzed.select("bundle_id", "entry_pos", F.col("identity").alias("resource"), F.col("med_status").alias("status"),
+                           F.explode(keys).alias("k")).select("*", "k.rule", "k.key").drop("k")
+    # References and their targets meet under one key.
+    rows = rows.withColumn("group", F.when(F.col("rule").isin("target", "source"), "reference").otherwise(F.col("rule")))
+    together = Window.partitionBy("bundle_id", "group", "key")
+    dose = F.col("rule") == "dose"
+    rows = rows.select(
+        "*", F.row_number().over(together.orderBy("entry_pos")).alias("_n"),
+        F.first("resource").over(together.orderBy("entry_pos")).alias("_first"),
+        F.count_if(F.col("rule") == "target").over(together).alias("_targets"),
+        F.array_sort(F.collect_set(F.when(dose, F.col("status"))).over(together)).alias("_statuses"),
+        F.array_sort(F.collect_list(F.when(dose, F.col("resource"))).over(together)).alias("_resources"))
+    repeats = F.col("_n") > 1
+    contradicts = dose & ~repeats & (F.size("_statuses") > 1)
+    category = F.when(F.col("rule").isin("identity", "event") & repeats, "duplicates") \
+        .when(contradicts, "contradictory_statuses") \
+        .when((F.col("rule") == "source") & (F.col("_targets") == 0), "unresolved_references")
+    return rows.select(
+        "bundle_id", category.alias("category"), F.when(~dose, F.col("entry_pos")).alias("entry_pos"),
+        F.when(dose, F.array_join("_resources", ",")).otherwise(F.col("resource")).alias("resource"),
+        F.when(F.col("rule") == "event", F.col("_first")).when(dose, F.array_join("_statuses", ","))
+        .when(F.col("rule") == "source", F.col("key")[0]).alias("detail")).where(F.col("category").isNotNull())
+
+
+_FACT = "fact"  # marks the facts among the findings, so that readiness needs no pass of its own
+
+
+def _findings_and_facts(analyzed: DataFrame, bundles: DataFrame) -> DataFrame:
+    unparsed = bundles.where(jsonv.as_object(jsonv.parse(F.col("body"))).isNull()).select(
+        "bundle_id", F.lit("unparseable").alias("category"), F.lit(None).cast("int").alias("entry_pos"),
+        F.lit(None).cast("string").alias("resource"), F.lit(None).cast("string").alias("detail"))
+    return _entry_findings(analyzed).unionByName(_shared_key_findings(analyzed)).unionByName(unparsed)
+
+
+def bundle_findings(analyzed: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Every quality finding of every bundle: ``(bundle_id, category, entry_pos, resource, detail)``.
+
+    Contradictory statuses belong to several entries, so they have no entry_pos and list their resources. A bundle
+    that can't be parsed has one row. Medication names and suspicious text are left out, only their paths are told.
+    """
+    return _findings_and_facts(analyzed, bundles).where(F.col("category") != _FACT)
 
 
 def bundle_readiness(analyzed: DataFrame, bundles: DataFrame) -> DataFrame:
     """'ready' only for parseable bundles with facts of both kinds and no finding; else sorted reasons."""
-    findings = None
-    for code, fn in FINDING_REASONS:
-        part = fn(analyzed).select("bundle_id", F.lit(code).alias("reason")).distinct()
-        findings = part if findings is None else findings.unionByName(part)
-    cov = fact_coverage(analyzed, bundles)
-    fact_reasons = cov.select("bundle_id", F.explode(F.array_compact(F.array(
-        F.when(F.col("facts") == 0, F.lit("no-facts")),
-        F.when(F.array_contains("missing_kinds", "medication"), F.lit("missing-medication-facts")),
-        F.when(F.array_contains("missing_kinds", "observation"), F.lit("missing-observation-facts"))))).alias("reason"))
-    unparsed = bundles.where(jsonv.as_object(jsonv.parse(F.col("body"))).isNull()).select(
-        "bundle_id", F.lit("unparseable").alias("reason"))
-    reasons = findings.unionByName(fact_reasons).unionByName(unparsed) \
-        .groupBy("bundle_id").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
-    return bundles.select("bundle_id").distinct().join(reasons, "bundle_id", "left").select(
-        "bundle_id",
-        F.when(F.coalesce(F.size("reasons"), F.lit(0)) > 0, "insufficient_data").otherwise("ready").alias("status"),
-        F.coalesce(F.col("reasons"), F.array().cast("array<string>")).alias("reasons"))
+    found = _findings_and_facts(analyzed, bundles).groupBy("bundle_id").agg(
+        F.collect_set(F.when(F.col("category") != _FACT, F.col("category"))).alias("findings"),
+        F.collect_set(F.when(F.col("category") == _FACT, F.col("detail"))).alias("kinds"))
+    j = bundles.select("bundle_id").distinct().join(found, "bundle_id", "left")
+    none = F.array().cast("array<string>")
+    findings, kinds = F.coalesce("findings", none), F.coalesce("kinds", none)
+    gaps = F.when(F.array_contains(findings, "unparseable"), none).otherwise(F.array_compact(F.array(
+        F.when(F.size(kinds) == 0, "no-facts"),
+        *[F.when(~F.array_contains(kinds, k), f"missing-{k}-facts") for k in ("medication", "observation")])))
+    reasons = F.array_sort(F.concat(findings, gaps))
+    return j.select("bundle_id", F.when(F.size(reasons) > 0, "insufficient_data").otherwise("ready").alias("status"),
+                    reasons.alias("reasons"))
 
 
 def weekly_medication_facts(analyzed: DataFrame, base_url: str = BASE_URL) -> DataFrame:
@@ -452,8 +524,38 @@ def citable_facts(analyzed: DataFrame) -> DataFrame:
     return obs.unionByName(med).unionByName(wm).unionByName(wo)
 
 
-def audit_fact_lineage(analyzed: DataFrame) -> DataFrame:
-    """Traceability violations of the citable fact table of each bundle."""
+def fact_values(analyzed: DataFrame) -> DataFrame:
+    """One row per value of every citable fact, with the path of its source in the resource.
+
+    Columns: bundle_id, entry_pos (NULL for weekly aggregates), fact_id, name, value_text, value_number, fhir_path.
+    """
+    def value(name: str, path: str, column: Column, number: bool) -> Column:
+        text, figure = (F.lit(None), column) if number else (column, F.lit(None))
+        return F.struct(F.lit(name).alias("name"), text.cast("string").alias("value_text"),
+                        figure.cast("double").alias("value_number"), F.lit(path).alias("fhir_path"))
+
+    def rows(facts: DataFrame, values: list[Column]) -> DataFrame:
+        pos = F.col("entry_pos") if "entry_pos" in facts.columns else F.lit(None).cast("int")
+        return facts.select("bundle_id", pos.alias("entry_pos"), "fact_id", F.explode(F.array(*values)).alias("v")) \
+            .select("bundle_id", "entry_pos", "fact_id", "v.*")
+
+    events = [rows(facts(analyzed), [value(n, path, F.col(n), typ == "double") for n, _, path, typ in values])
+              for facts, values in ((observation_facts, OBSERVATION_VALUES), (medication_facts, MEDICATION_VALUES))]
+    medication = rows(weekly_medication_facts(analyzed), [
+        value(n, "MedicationStatement.status", F.col(n), True) for n in ("record_count", "not_taken_count")])
+    observation = rows(weekly_observation_facts(analyzed), [
+        *[value(n, "Observation.valueQuantity.value", F.col(n), True) for n in ("record_count", "minimum", "maximum")],
+        value("unit", "Observation.valueQuantity.code", F.col("unit"), False)])
+    return events[0].unionByName(events[1]).unionByName(medication).unionByName(observation)
+
+
+def audit_fact_lineage(analyzed: DataFrame, values: DataFrame | None = None) -> DataFrame:
+    """Traceability violations of the citable fact table of each bundle.
+
+    ``values`` is a stored table of fact values to audit; without one, the values are traced afresh.
+    """
+    values = fact_values(analyzed) if values is None else values
+    no_path = values.where(~_nonempty(F.col("fhir_path"))).select("bundle_id", "fact_id", F.lit("missing-path").alias("rule"))
     facts = citable_facts(analyzed)
     w = Window.partitionBy("bundle_id", "fact_id").orderBy(F.lit(1))
     dup = facts.withColumn("_n", F.row_number().over(w)).where(F.col("_n") > 1) \
@@ -468,7 +570,7 @@ def audit_fact_lineage(analyzed: DataFrame) -> DataFrame:
     unknown = aggs.select("bundle_id", "fact_id", F.explode("source_fact_ids").alias("source_id")) \
         .join(ev, ["bundle_id", "source_id"], "left_anti") \
         .select("bundle_id", "fact_id", F.lit("unknown-source").alias("rule"))
-    return dup.unionByName(prefix).unionByName(no_method).unionByName(unknown)
+    return dup.unionByName(prefix).unionByName(no_path).unionByName(no_method).unionByName(unknown)
 
 
 def _parsed_bundle_ids(bundles: DataFrame) -> DataFrame:

@@ -160,16 +160,21 @@ def jp_overlay_rows(derived: DataFrame) -> DataFrame:
         .alias("first_category_system"))
 
 
-def validate_overlay(derived: DataFrame, sources: DataFrame, spec: ProfileSpec) -> DataFrame:
-    """Violations of a derived bundle: wrong or missing profile, changed counts, not equal to a fresh overlay."""
+def validate_overlay(derived: DataFrame, sources: DataFrame, spec: ProfileSpec, exports: DataFrame | None = None) -> DataFrame:
+    """Violations of derived bundles: wrong or missing profile, changed counts, not equal to a fresh overlay.
+
+    ``exports`` lists the derived bundles ``(source_bundle_id, derived_bundle_id)``, so that one without any entry is
+    missed too; without it, those in ``derived`` are taken. A source may have several derived bundles.
+    """
+    exports = derived.select("source_bundle_id", "derived_bundle_id").distinct() if exports is None else exports
     fresh = apply_overlay(sources, spec).select(
-        "source_bundle_id", "entry_pos", F.to_json(F.col("resource")).alias("_fresh"))
+        "source_bundle_id", "entry_pos", F.to_json(F.col("resource")).alias("_fresh")).join(exports, "source_bundle_id")
     want = F.element_at(F.create_map(*[x for k, v in spec.profiles.items() for x in (F.lit(k), F.lit(v))]),
                         F.col("resource_type"))
     have = jsonv.get(F.col("resource"), "$.meta.profile", "array<string>")
     d = derived.select("source_bundle_id", "derived_bundle_id", "entry_pos", "resource_type",
                        F.to_json(F.col("resource")).alias("_json"), want.alias("_want"), have.alias("_have"))
-    j = d.join(fresh, ["source_bundle_id", "entry_pos"], "full_outer")
+    j = d.join(fresh, ["source_bundle_id", "derived_bundle_id", "entry_pos"], "full_outer")
     profile_ok = F.when(F.col("_want").isNull(), F.coalesce(F.size("_have"), F.lit(0)) == 0) \
         .otherwise(F.coalesce(F.col("_have") == F.array(F.col("_want")), F.lit(False)))
     rules = F.array_compact(F.array(

@@ -89,6 +89,11 @@ def bundle_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.bundle_readiness(_shared_analysis(spark, tables_dir), _bundles(spark, tables_dir))
 
 
+def report_bundle_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All findings in one table, for whoever has to judge a bundle's summary."""
+    return B.bundle_findings(_shared_analysis(spark, tables_dir), _bundles(spark, tables_dir))
+
+
 def weekly_medication_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.weekly_medication_facts(_analyzed(spark, tables_dir))
 
@@ -101,8 +106,13 @@ def citable_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.citable_facts(_analyzed(spark, tables_dir))
 
 
+def trace_fact_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where in its resource each figure and text of a citable fact stands."""
+    return B.fact_values(_shared_analysis(spark, tables_dir))
+
+
 def audit_fact_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.audit_fact_lineage(_analyzed(spark, tables_dir))
+    return B.audit_fact_lineage(_shared_analysis(spark, tables_dir))
 
 
 def _review_inputs(spark: SparkSession, tables_dir: str):

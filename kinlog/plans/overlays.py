@@ -57,13 +57,26 @@ def overlay_jp_core(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both overlays of every eligible source, checked against a fresh overlay of that source."""
-    bundles, entries = _inputs(spark, tables_dir)
-    sources = O.eligible_sources(bundles, entries)
-    out = None
-    for spec in (O.NZ_BASE, O.JP_CORE):
-        part = O.validate_overlay(O.apply_overlay(sources, spec), sources, spec)
-        out = part if out is None else out.unionByName(part)
+    """Stored national-profile exports, entry by entry, against a fresh overlay of their source.
+
+    An export of a source that is missing or may not be overlaid has the one rule ``source-not-accepted``, and one
+    that can't be parsed ``unparseable``.
+    """
+    bundles = read_table(spark, tables_dir, "fhir_bundles").select(F.col("bundle_path").alias("bundle_id"), "body")
+    sources = materialize(O.eligible_sources(bundles, materialize(B.bundle_entries(bundles))))
+    stored = read_table(spark, tables_dir, "derived_bundles")
+    entries = materialize(B.bundle_entries(stored.select(F.col("derived_path").alias("bundle_id"), "body")))
+    stored = stored.select("overlay", F.col("source_path").alias("source_bundle_id"), F.col("derived_path").alias("derived_bundle_id"))
+    accepted = sources.select(F.col("bundle_id").alias("source_bundle_id")).distinct()
+    unread = entries.where("not parse_ok").select(F.col("bundle_id").alias("derived_bundle_id"))
+    whole = lambda df, rule: df.select("source_bundle_id", "derived_bundle_id", F.lit(None).cast("int").alias("entry_pos"), F.lit(rule).alias("rule"))
+    out = whole(stored.join(accepted, "source_bundle_id", "left_anti"), "source-not-accepted") \
+        .unionByName(whole(stored.join(unread, "derived_bundle_id", "left_semi"), "unparseable"))
+    checked = stored.join(accepted, "source_bundle_id", "left_semi").join(unread, "derived_bundle_id", "left_anti")
+    for name, spec in O.OVERLAYS.items():
+        exports = checked.where(F.col("overlay") == name).drop("overlay")
+        derived = entries.where("entry_pos is not null").withColumnRenamed("bundle_id", "derived_bundle_id").join(exports, "derived_bundle_id")
+        out = out.unionByName(O.validate_overlay(derived, sources, spec, exports))
     return out
 
 

@@ -1,8 +1,7 @@
 """Indoor-temperature streams: retry suppression and per-day ledger refresh.
 
-State is the history table itself: every appended sample stays in it, so
-suppression has no time bound (a retry stored days later is still caught),
-unlike a watermark-bounded deduplication.
+No batch reads the stored history again: what was seen is keyed state, and days are refreshed from totals of their
+parts. Each batch writes under its own number, so a replayed batch replaces its output.
 """
 
 from __future__ import annotations
@@ -11,92 +10,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlog.operators import telemetry as T
-from kinlog.session import read_if_there, run_dir
-from kinlog.sources import SCHEMAS, read_table
+from kinlog.session import materialize, run_dir
+from kinlog.sources import read_table
+from kinlog.streaming.files import stream_table
+from kinlog.streaming.retries import keyed_state, mark_repeats
 
+_APPENDED = "payload_id bigint, subject_id bigint, local_ts timestamp_ntz, temperature double, event_id string"
 
-def _payload_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sensor deliveries as a file stream with the declared schema."""
-    return spark.readStream.schema(SCHEMAS["sensor_payloads"]) \
-        .option("pathGlobFilter", "sensor_payloads.parquet").parquet(tables_dir)
 
-_APPENDED = "payload_id bigint, subject_id bigint, local_ts timestamp_ntz, temperature double, event_id string"
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
-def _history_before(spark: SparkSession, base: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
-    """Initial history plus samples appended by earlier batches (never the replayed batch itself)."""
-    appended = read_if_there(spark, f"{out_dir}/appended", f"{_APPENDED}, history_line bigint, batch_id bigint")
-    if appended is None:
-        return base
-    appended = appended.where(F.col("batch_id") < batch_id)
-    lines = appended.select("subject_id", F.col("history_line").alias("line_no"),
-                            F.substring(F.col("local_ts").cast("string"), 1, 16).alias("timestamp"),
-                            F.col("temperature").cast("string").alias("temperature"), "event_id")
-    return base.unionByName(lines)
-
-
-def _append_batch(batch: DataFrame, batch_id: int, base_history: DataFrame, out_dir: str) -> DataFrame:
-    spark = batch.sparkSession
-    history = _history_before(spark, base_history, out_dir, batch_id)
-    samples = T.read_sensor_samples(batch)
-    decisions = T.dedupe_samples(samples, T.read_telemetry_history(history))
-    kept = samples.where(F.col("temperature").isNotNull()) \
-        .join(decisions.where(~F.col("is_repeat")).select("payload_id"), "payload_id", "left_semi")
-    out = kept.join(history.groupBy("subject_id").agg(F.max("line_no").alias("_last")), "subject_id", "left")
-    out = out.select("payload_id", "subject_id", "local_ts", "temperature", "event_id",
-                     (F.coalesce("_last", F.lit(0)) + F.col("payload_id")).alias("history_line"),
-                     F.lit(batch_id).cast("bigint").alias("batch_id"))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
-        .parquet(f"{out_dir}/appended")
-    return samples
-
-
-def run_dedupe_stream(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Stream stored sensor deliveries, append non-repeats to the history; return the appended deliveries."""
-    base = read_table(spark, tables_dir, "telemetry_history")
-    stream = _payload_stream(spark, tables_dir)
+def _run(spark: SparkSession, tables_dir: str, out_dir: str, history: DataFrame, files_per_batch: int | None, each) -> None:
+    """Append new samples to ``out_dir/appended`` batch by batch, then call ``each(samples, batch_id)``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        new = batch.where(~F.col("is_repeat"))
+        _write_batch(new.select("payload_id", "subject_id", "local_ts", "temperature", "event_id"), f"{out_dir}/appended", batch_id)
+        each(batch, batch_id)
+        batch.unpersist()
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        _append_batch(batch.orderBy("stored_at", "payload_id"), batch_id, base, out_dir)
+    samples = T.read_sensor_samples(stream_table(spark, tables_dir, "sensor_payloads", files_per_batch))
+    with keyed_state(spark):
+        mark_repeats(samples, history).writeStream.foreachBatch(write).outputMode("append") \
+            .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
 
-    q = stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{out_dir}/_checkpoint") \
-        .trigger(availableNow=True).start()
-    q.awaitTermination()
-    return spark.read.schema(f"{_APPENDED}, history_line bigint, batch_id bigint").parquet(f"{out_dir}/appended") \
-        .select("payload_id", "subject_id", "local_ts", "temperature", "event_id")
 
+def run_dedupe_stream(spark: SparkSession, tables_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream stored sensor deliveries, append non-repeats to the history; return the appended deliveries."""
+    history = T.read_telemetry_history(read_table(spark, tables_dir, "telemetry_history"))
+    _run(spark, tables_dir, out_dir, history, files_per_batch, lambda batch, batch_id: None)
+    return spark.read.schema(f"{_APPENDED}, batch_id bigint").parquet(f"{out_dir}/appended").drop("batch_id")
 
-def run_indoor_stream(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+
+def run_indoor_stream(spark: SparkSession, tables_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream deliveries; append kept samples, refresh each touched day's aggregate and ledger status.
 
-    Each batch recomputes only the (subject, day) pairs it touched, over the
-    whole history so far, and records their status under its batch ID. The
-    ledger view applies the latest status per day; late deliveries refresh
-    their own poll date and nothing else.
+    Each batch adds up the totals of the (subject, day) pairs it touched and records their status under its batch ID.
+    The ledger view applies the latest status per day; late deliveries refresh their own poll date and nothing else.
     """
-    base = read_table(spark, tables_dir, "telemetry_history")
+    history = materialize(T.read_telemetry_history(read_table(spark, tables_dir, "telemetry_history")))
+    before = materialize(T.day_totals(history))
     ledger = read_table(spark, tables_dir, "ledger_rows")
-    stream = _payload_stream(spark, tables_dir)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        samples = _append_batch(batch, batch_id, base, out_dir)
-        history = _history_before(spark, base, out_dir, batch_id + 1)
-        touched = T.poll_days(samples.where(F.col("temperature").isNotNull()))
-        daily = T.daily_telemetry(T.read_telemetry_history(history)).join(
-            touched.withColumnRenamed("target_date", "local_date"), ["subject_id", "local_date"], "left_semi")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(~F.col("is_repeat")).select("subject_id", F.col("local_ts").alias("ts"), "temperature", F.lit(True).alias("valid"))
+        _write_batch(T.day_totals(new), f"{out_dir}/day_totals", batch_id)
+        added = spark.read.schema(f"{before.schema.toDDL()}, batch_id bigint").parquet(f"{out_dir}/day_totals")
+        totals = before.unionByName(added.where(F.col("batch_id") <= batch_id).drop("batch_id"))
+        touched = T.poll_days(batch)
+        daily = T.daily_values(totals.join(touched.withColumnRenamed("target_date", "local_date"), ["subject_id", "local_date"], "left_semi"))
         status = T.sync_daily_status(touched, daily, ledger)
         values = T.switchbot_values(daily).withColumnRenamed("local_date", "target_date")
-        status.join(values, ["subject_id", "target_date"], "left").select(
+        _write_batch(status.join(values, ["subject_id", "target_date"], "left").select(
             "subject_id", "target_date", "status", "row_id", F.col("n").alias("sample_count"),
             *[F.when(F.col("status") == "updated", F.col(c)).alias(c)
-              for c in ("Switchbot_Summary", "Switchbot_Avg", "Switchbot_Min", "Switchbot_Max")],
-            F.lit(batch_id).cast("bigint").alias("batch_id")) \
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
-            .parquet(f"{out_dir}/day_status")
-
-    q = stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{out_dir}/_checkpoint") \
-        .trigger(availableNow=True).start()
-    q.awaitTermination()
+              for c in ("Switchbot_Summary", "Switchbot_Avg", "Switchbot_Min", "Switchbot_Max")]), f"{out_dir}/day_status", batch_id)
+
+    _run(spark, tables_dir, out_dir, history, files_per_batch, refresh)
     days = spark.read.parquet(f"{out_dir}/day_status")
     latest = days.groupBy("subject_id", "target_date").agg(F.max_by(F.struct(*[c for c in days.columns if c not in (
         "subject_id", "target_date")]), "batch_id").alias("s")).select("subject_id", "target_date", "s.*")

@@ -1,11 +1,13 @@
 """Streams against their batch jobs on the smallest tables, including a restart from the checkpoint."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from kinlog.plans import ingest as PI
 from kinlog.plans import telemetry as PT
+from kinlog.sources import read_table
 from kinlog.streaming import intake as SI
 from kinlog.streaming import telemetry as ST
 
@@ -24,7 +26,6 @@ def test_indoor_stream_equals_batch(spark, tiny):
     stream = {(r.subject_id, str(r.target_date)): (r.status, r.row_id, r.sample_count, r.Switchbot_Avg)
               for r in ST.run_indoor_stream(spark, tiny, out).collect()}
     batch_out = tempfile.mkdtemp(prefix="run-")
-    from kinlog.sources import read_table
     batch = PT.indoor_temperature_job(read_table(spark, tiny, "sensor_payloads"),
                                       read_table(spark, tiny, "telemetry_history"),
                                       read_table(spark, tiny, "ledger_rows"), batch_out)
@@ -47,3 +48,56 @@ def test_intake_stream_equals_batch_and_restart_adds_nothing(spark, tiny):
     tags = spark.read.parquet(f"{out}/object_tags")
     latest = tags.where(F.col("batch_id") == tags.agg(F.max("batch_id")).first()[0])
     assert latest.groupBy("bucket", "object_key").count().where("count > 1").count() == 0
+
+
+def _split(spark, source, target, name, order, parts):
+    """Store a table as a folder of files, in the order of a column; returns what the last file will hold."""
+    table = read_table(spark, source, name)
+    edges = [None, *table.selectExpr(f"percentile_approx(unix_micros({order}), array({','.join(str(i / parts) for i in range(1, parts))})) e").first().e, None]
+    slices = []
+    for low, high in zip(edges, edges[1:]):
+        at = F.unix_micros(order)
+        slices.append(table.where((at > low if low else F.lit(True)) & (at <= high if high else F.lit(True))))
+    for part in slices[:-1]:
+        part.coalesce(1).write.mode("append").parquet(f"{target}/{name}.parquet")
+    return slices[-1]
+
+
+def _link(source, target, *names):
+    for name in names:
+        os.symlink(f"{source}/{name}.parquet", f"{target}/{name}.parquet")
+
+
+def test_sensor_stream_over_a_growing_folder_equals_batch(spark, tiny):
+    tables, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    _link(tiny, tables, "telemetry_history", "ledger_rows")
+    late = _split(spark, tiny, tables, "sensor_payloads", "stored_at", 3)
+    ST.run_indoor_stream(spark, tables, out, files_per_batch=1)
+    assert spark.read.parquet(f"{out}/appended").select("batch_id").distinct().count() == 2
+    # The stream stops here. Then the last deliveries arrive, together with a copy of earlier ones.
+    late.coalesce(1).write.mode("append").parquet(f"{tables}/sensor_payloads.parquet")
+    again = read_table(spark, tiny, "sensor_payloads").limit(200).withColumn("payload_id", F.col("payload_id") + 10**9)
+    again.withColumn("stored_at", F.expr("stored_at + interval 400 days")).coalesce(1).write.mode("append").parquet(f"{tables}/sensor_payloads.parquet")
+    status = ST.run_indoor_stream(spark, tables, out, files_per_batch=1)
+    kept = {r.payload_id for r in spark.read.parquet(f"{out}/appended").collect()}
+    assert kept == {r.payload_id for r in PT.dedupe_samples(spark, tiny).where(~F.col("is_repeat")).collect()}
+    columns = ["subject_id", "target_date", "status", "row_id", "sample_count", "Switchbot_Avg"]
+    batch = PT.log_indoor_temperature(spark, tiny).select(*columns)
+    assert sorted(map(str, status.select(*columns).collect())) == sorted(map(str, batch.collect()))
+
+
+def test_intake_stream_over_a_growing_folder_handles_each_scan_once(spark, tiny):
+    tables, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    _link(tiny, tables, "object_tags", "ocr_documents", "care_subjects", "weather_responses")
+    late = _split(spark, tiny, tables, "intake_notices", "received_at", 3)
+    SI.run_intake_stream(spark, tables, out, files_per_batch=1)
+    # After the stop come the last notices, and all of them once more, those of unreadable scans too.
+    late.coalesce(1).write.mode("append").parquet(f"{tables}/intake_notices.parquet")
+    read_table(spark, tiny, "intake_notices").coalesce(1).write.mode("append").parquet(f"{tables}/intake_notices.parquet")
+    stream = SI.run_intake_stream(spark, tables, out, files_per_batch=1)
+    columns = ["doc_key", "row_index", "Date", "Bowel", "Weather_Summary"]
+    assert sorted(stream.select(*columns).collect()) == sorted(PI.ingest_scanned_logs(spark, tiny).select(*columns).collect())
+    refused = [(r.bucket, r.object_key) for r in spark.read.parquet(f"{out}/quarantine").collect()]
+    assert refused and sorted(refused) == sorted((r.bucket, r.object_key) for r in PI.quarantine_documents(spark, tiny).collect())
+    logged = spark.read.parquet(f"{out}/object_tags")
+    assert logged.count() == logged.select("bucket", "object_key").distinct().count()
