@@ -60,21 +60,23 @@ def find_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     items = passages.select("item_id", _words().alias("words")).distinct().select("item_id", F.size("words").alias("n_words"), _shingles("words").alias("item"))
     items = materialize(items.where("size(item) > 0").withColumn("item_print", _fingerprint("item")))
-    known = materialize(items.select("n_words", F.posexplode("item").alias("at", "shingle")).distinct())
+    known = materialize(items.select("item_id", "n_words", F.posexplode("item").alias("at", "shingle")).distinct())
     if known.count() <= _BROADCAST_ROWS:
         known = F.broadcast(known)
 
     texts = docs.where("doc_id is not null").select("doc_id", _words().alias("words"))
     # Where a passage would start, by each shingle that it shares with the document.
     places = texts.select("doc_id", F.posexplode(_shingles("words")).alias("pos", "shingle")).join(known, "shingle")
-    places = materialize(places.select("doc_id", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), "n_words").distinct())
+    places = materialize(places.select("doc_id", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), "n_words", "item_id").distinct())
 
-    windows = places.join(texts, "doc_id").select("doc_id", "start", "n_words", F.expr("slice(words, start + 1, n_words)").alias("part"))
+    windows = places.select("doc_id", "start", "n_words").distinct().join(texts, "doc_id").select("doc_id", "start", "n_words", F.expr("slice(words, start + 1, n_words)").alias("part"))
     windows = windows.select("doc_id", "start", "n_words", _shingles("part").alias("window"))
     windows = materialize(windows.where("size(window) > 0").withColumn("window_print", _fingerprint("window")))
 
-    near = windows.select("doc_id", "start", "n_words", "window_print", F.explode(_blocks("window_print")).alias("block"))
-    near = near.join(items.select("item_id", "n_words", "item_print", F.explode(_blocks("item_print")).alias("block")), ["n_words", "block"])
+    # A window is only held against passages that it shares a shingle with.
+    near = places.join(windows.select("doc_id", "start", "n_words", "window_print"), ["doc_id", "start", "n_words"])
+    near = near.withColumn("block", F.explode(_blocks("window_print")))
+    near = near.join(items.select("item_id", "n_words", "item_print", F.explode(_blocks("item_print")).alias("block")), ["item_id", "n_words", "block"])
     near = near.where(F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select("doc_id", "start", "n_words", "item_id").distinct()
     near = near.join(windows.select("doc_id", "start", "n_words", "window"), ["doc_id", "start", "n_words"]).join(items.select("item_id", "n_words", "item"), ["item_id", "n_words"])
     found = near.select("doc_id", "item_id", "start", _similarity("window", "item").alias("similarity")).where(F.col("similarity") >= SIMILARITY)

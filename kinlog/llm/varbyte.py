@@ -32,6 +32,8 @@ _HEAD = struct.Struct("<4sIIQQ")
 # For each control byte, the bytes of its four ranks.
 _SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 
+_FILE = 16  # blocks of a file, each of about 8 MB of text, so that a file can be read back as one row
+
 
 def pack(doc_ids: list[int | None], lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """One block of documents with these ids."""
@@ -95,7 +97,7 @@ def write_ids(docs: DataFrame, path: str, end: int | None = None, tokenizer: str
 
     ordered = docs.select("doc_id", "text", F.xxhash64("text").alias("tie")).repartitionByRange("doc_id", "tie")
     blocks = ordered.sortWithinPartitions("doc_id", "tie").select("doc_id", "text").mapInArrow(run, "block binary")
-    write_blocks(blocks, F.col("block"), path)
+    write_blocks(blocks, F.col("block"), path, per_file=_FILE)
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:
