@@ -39,18 +39,13 @@ def validate_care_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.validate_care_events(read_table(spark, tables_dir, "care_events"))
 
 
-def import_events_job(events: DataFrame, subjects: DataFrame, ledger: DataFrame, out_dir: str) -> DataFrame:
-    """Roll accepted events up to daily values, quarantine rejected ones, upsert Bowel/Movi into the ledger.
+def merge_event_days(daily: DataFrame, subjects: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger with daily Bowel and Movi values put in.
 
     A day matching exactly one ledger row of the patient updates it, and a value not recorded leaves the
     ledger's; a day without a row adds one, with an ID from subject and date; a day matching several rows
     writes nothing.
     """
-    C.validate_care_events(events).join(events, "event_row_id") \
-        .write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    daily = C.import_care_events(events, materialize(C.accepted_events(events)))
-    daily.write.mode("overwrite").parquet(f"{out_dir}/daily")
-    daily = events.sparkSession.read.parquet(f"{out_dir}/daily")
     subj = subjects.select("subject_id", "patient_id")
     d = daily.join(subj, "patient_id").where(F.col("local_date").isNotNull())
     led = with_log_date(ledger)
@@ -70,7 +65,17 @@ def import_events_job(events: DataFrame, subjects: DataFrame, ledger: DataFrame,
         "subject_id", F.abs(F.xxhash64("subject_id", "local_date")).alias("row_id"),
         *[(F.col("local_date").cast("string") if c == "Date" else
            text(c) if c in ("Bowel", "Movi") else F.lit("")).alias(c) for c in LEDGER_COLUMNS])
-    updated.unionByName(new_rows).write.mode("overwrite").parquet(f"{out_dir}/ledger")
+    return updated.unionByName(new_rows)
+
+
+def import_events_job(events: DataFrame, subjects: DataFrame, ledger: DataFrame, out_dir: str) -> DataFrame:
+    """Roll accepted events up to daily values, quarantine rejected ones, upsert Bowel/Movi into the ledger."""
+    C.validate_care_events(events).join(events, "event_row_id") \
+        .write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    daily = C.import_care_events(events, materialize(C.accepted_events(events)))
+    daily.write.mode("overwrite").parquet(f"{out_dir}/daily")
+    daily = events.sparkSession.read.parquet(f"{out_dir}/daily")
+    merge_event_days(daily, subjects, ledger).write.mode("overwrite").parquet(f"{out_dir}/ledger")
     return daily
 
 

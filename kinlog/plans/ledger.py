@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinlog.operators import ledger as L
-from kinlog.sources import read_table
+from kinlog.session import run_dir
+from kinlog.sources import LEDGER_COLUMNS, read_table
 from kinlog.sources.tables import table_path
 
 
@@ -105,3 +107,27 @@ c AS (SELECT date_trunc('month', log_date)::DATE AS month, Day AS day_text,
 SELECT month, day_text, CASE WHEN n >= 10 THEN n END AS n, CASE WHEN n >= 10 THEN rows END AS rows,
        n < 10 AS suppressed FROM c
 """
+
+
+# Every cell is quoted and no space is trimmed, so that any text is read back as it was.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def export_ledger_job(ledger: DataFrame, out_dir: str) -> DataFrame:
+    """Write each person's ledger as a CSV dataset, then the manifest of all datasets; return the manifest.
+
+    A dataset lies in ``out_dir/datasets/subject_id=<id>``: the 25 ledger columns in order, one record per row by
+    row_id, NULL as blank. The manifest comes last, so a run that stopped halfway has none.
+    """
+    cells = ledger.select("subject_id", "row_id", *[F.coalesce(c, F.lit("")).alias(c) for c in LEDGER_COLUMNS])
+    cells.repartition("subject_id").sortWithinPartitions("subject_id", "row_id", *LEDGER_COLUMNS).drop("row_id") \
+        .write.mode("overwrite").partitionBy("subject_id").options(**CSV_FORMAT, quoteAll=True).csv(f"{out_dir}/datasets")
+    manifest = L.with_log_date(ledger).groupBy("subject_id").agg(
+        F.count(F.lit(1)).alias("record_count"), F.min("log_date").alias("start_date"), F.max("log_date").alias("end_date"))
+    manifest.write.mode("overwrite").parquet(f"{out_dir}/manifest")
+    return ledger.sparkSession.read.parquet(f"{out_dir}/manifest")
+
+
+def export_ledger_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_ledger_job(read_table(spark, tables_dir, "ledger_rows"), run_dir(spark, "export_ledger_dataset"))

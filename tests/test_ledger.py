@@ -1,9 +1,12 @@
+import datetime
 import math
+import tempfile
 
 import numpy as np
 
 from kinlog.operators import ledger as L
-from kinlog.sources.tables import LEDGER_COLUMNS
+from kinlog.plans import ledger as PL
+from kinlog.sources.tables import LEDGER_COLUMNS, SCHEMAS
 
 SCHEMA = "subject_id bigint, row_id bigint, " + ", ".join(f"{c} string" for c in LEDGER_COLUMNS)
 
@@ -82,3 +85,19 @@ def test_weekday_mismatch(spark):
     got = {r.subject_id: r for r in L.weekday_coverage(_ledger(spark)).collect()}
     assert got[1].mismatched_rows == expected
     assert got[2].mismatched_rows == (0 if dt.date(2034, 10, 5).strftime("%a") == "Thu" else 1)
+
+
+def test_ledger_datasets_are_read_back_unchanged(spark):
+    odd = ['a,b', 'say "no"', "two\nlines", " spaced ", "日本語 😀", None, "", "\\", "'", "N/A"]
+    rows = [(s, i, *[odd[(i + c) % len(odd)] if name != "Date" else ("2035/01/%02d" % (i + 1) if i else "13/45") for c, name in enumerate(LEDGER_COLUMNS)])
+            for s in (1, 2) for i in range(5 * s)]
+    ledger = spark.createDataFrame(rows + [(3, 99, *[None] * 25)], SCHEMAS["ledger_rows"])
+    out = tempfile.mkdtemp(prefix="run-")
+    manifest = {r.subject_id: tuple(r)[1:] for r in PL.export_ledger_job(ledger, out).collect()}
+    day = lambda d: datetime.date(2035, 1, d)
+    assert manifest == {1: (5, day(2), day(5)), 2: (10, day(2), day(10)), 3: (1, None, None)}
+    for subject in (1, 2, 3):
+        stored = spark.read.options(**PL.CSV_FORMAT, multiLine=True).csv(f"{out}/datasets/subject_id={subject}")
+        assert stored.columns == LEDGER_COLUMNS
+        expected = [tuple(x or "" for x in r[2:]) for r in rows + [(3, 99, *[None] * 25)] if r[0] == subject]
+        assert [tuple(x or "" for x in r) for r in stored.collect()] == expected

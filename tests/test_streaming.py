@@ -5,9 +5,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from kinlog.plans import care_events as PC
 from kinlog.plans import ingest as PI
 from kinlog.plans import telemetry as PT
 from kinlog.sources import read_table
+from kinlog.streaming import care_events as SC
 from kinlog.streaming import intake as SI
 from kinlog.streaming import telemetry as ST
 
@@ -101,3 +103,18 @@ def test_intake_stream_over_a_growing_folder_handles_each_scan_once(spark, tiny)
     assert refused and sorted(refused) == sorted((r.bucket, r.object_key) for r in PI.quarantine_documents(spark, tiny).collect())
     logged = spark.read.parquet(f"{out}/object_tags")
     assert logged.count() == logged.select("bucket", "object_key").distinct().count()
+
+
+def test_event_stream_in_several_batches_equals_batch(spark, tiny):
+    tables, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    _link(tiny, tables, "care_subjects", "ledger_rows")
+    late = _split(spark, tiny, tables, "care_events", "received_at", 3)
+    SC.run_event_stream(spark, tables, out, files_per_batch=1)
+    late.coalesce(1).write.mode("append").parquet(f"{tables}/care_events.parquet")
+    days = SC.run_event_stream(spark, tables, out, files_per_batch=1)
+    batch_out = tempfile.mkdtemp(prefix="run-")
+    batch = PC.import_events_job(*(read_table(spark, tiny, t) for t in ("care_events", "care_subjects", "ledger_rows")), batch_out)
+    assert sorted(map(str, days.collect())) == sorted(map(str, batch.collect()))
+    for name, columns in (("ledger", ["row_id", "Date", "Bowel", "Movi"]), ("rejected", ["event_row_id", "rule"])):
+        one, other = (spark.read.parquet(f"{o}/{name}").select(*columns) for o in (out, batch_out))
+        assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
