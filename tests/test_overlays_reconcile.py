@@ -1,10 +1,13 @@
 import datetime as dt
 import json
+import tempfile
+
+from pyspark.sql import functions as F
 
 from kinlog.operators import bundles as B
 from kinlog.operators import overlays as O
 from kinlog.operators import reconcile as X
-from kinlog.plans import readiness
+from kinlog.plans import overlays, readiness
 from kinlog.sources.tables import SCHEMAS
 
 TAG = {"system": "https://example.org/fhir/CodeSystem/data-classification", "code": "synthetic"}
@@ -104,3 +107,22 @@ def test_roundtrip_reports_receipts_and_changes(spark):
     per = {r.entry_pos: (r.receipt_ok, r.read_back, r.matches, r.n_changed)
            for r in X.roundtrip_reconcile(df, X.reconcile_receipts(df), norm, X.reconcile_readback(norm)).collect()}
     assert per == {0: (True, True, True, 0), 1: (False, False, False, 0), 2: (False, True, False, 1)}
+
+
+def test_stored_overlays_are_checked_entry_by_entry(spark):
+    tables = tempfile.mkdtemp(prefix="run-")
+    source = json.dumps(_bundle(_resources()))
+    _frame(spark, [("b1", source, None, None)]).write.parquet(f"{tables}/fhir_bundles.parquet")
+    fresh = json.loads(spark.range(1).select(O.overlaid_bundle(F.lit(source), O.NZ_BASE)).first()[0])
+    short, changed = dict(fresh, entry=fresh["entry"][:-1]), json.loads(json.dumps(fresh))
+    changed["entry"][1]["resource"]["status"] = "not-taken"
+    changed["entry"][0]["resource"]["meta"]["profile"] = []
+    stored = [("same", "b1", json.dumps(fresh)), ("short", "b1", json.dumps(short)), ("changed", "b1", json.dumps(changed)),
+              ("empty", "b1", json.dumps(dict(fresh, entry=[]))), ("broken", "b1", "{"), ("orphan", "b2", json.dumps(fresh))]
+    rows = [(name, f"bundles/{b}.json", "nz-base", dt.datetime(2035, 1, 2), body) for name, b, body in stored]
+    spark.createDataFrame(rows, SCHEMAS["derived_bundles"]).write.parquet(f"{tables}/derived_bundles.parquet")
+    found = [(r.derived_bundle_id, r.entry_pos, r.rule) for r in overlays.validate_overlay(spark, tables).collect()]
+    assert sorted(found, key=str) == sorted([
+        ("short", 29, "entry-count"), *[("empty", i, "entry-count") for i in range(30)], ("broken", None, "unparseable"),
+        ("orphan", None, "source-not-accepted"), ("changed", 0, "profile"), ("changed", 0, "differs-from-overlay"),
+        ("changed", 1, "differs-from-overlay")], key=str)

@@ -1,7 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from kinlog.operators.panel import daily_panel
+from kinlog.operators.panel import compare_ledger_with_events, daily_panel
 from kinlog.sources.tables import LEDGER_COLUMNS, SCHEMAS
 
 
@@ -25,3 +25,18 @@ def test_each_source_fills_its_own_columns(spark):
         (1, day(3), 0, None, None, 1, Decimal("20.00"), None, None, None),
         (2, day(1), 1, None, None, 0, None, None, None, None),
         (2, day(4), 0, None, None, 0, None, None, 2, None)]
+
+
+def test_ledger_and_events_are_compared_without_taking_missing_for_zero(spark):
+    day = lambda d: dt.date(2035, 1, d)
+    subjects = spark.createDataFrame([(1, "p1")], "subject_id long, patient_id string")
+    row = lambda i, d, bowel, movi: (1, i, *[{"Date": f"2035/01/0{d}", "Bowel": bowel, "Movi": movi}.get(c, "") for c in LEDGER_COLUMNS])
+    ledger = spark.createDataFrame([row(1, 1, "0", " 2 "), row(2, 2, "0", "x"), row(3, 3, "1", "1"), row(4, 3, "1", "1"), row(5, 4, "", "")], SCHEMAS["ledger_rows"])
+    events = spark.createDataFrame([("p1", day(1), 0, 3), ("p1", day(2), None, 1), ("p1", day(3), 1, None), ("p1", day(5), 0, None), ("p9", day(1), 1, 1)],
+                                   "patient_id string, local_date date, Bowel long, Movi long")
+    got = compare_ledger_with_events(subjects, ledger, events)
+    assert sorted(tuple(r)[1:] for r in got.collect()) == [
+        (day(1), "Bowel", 0.0, 0, "agree"), (day(1), "Movi", 2.0, 3, "differ"),
+        (day(2), "Bowel", 0.0, None, "ledger-only"), (day(2), "Movi", None, 1, "events-only"),
+        (day(3), "Bowel", None, 1, "duplicate-ledger-date"), (day(3), "Movi", None, None, "duplicate-ledger-date"),
+        (day(5), "Bowel", None, 0, "events-only")]
