@@ -199,7 +199,8 @@ def train(docs: DataFrame, labels: DataFrame, part: Column) -> Model:
     shared = near / max(near.sum() + size.sum() - words.sum(), 1) + 1 / max(distinct, 1)
 
     kept = _discounted(words, share) / np.maximum(size, 1)[:, None]
-    left_over = 1 - kept.sum(axis=1)
+    # Both classes fall back equally, so that a word which neither lists speaks for neither.
+    left_over = np.full(2, 1 - kept.sum(axis=1).mean())
     single = kept + left_over[:, None] * shared
 
     pairs = counted.mapInArrow(_pair_counts(table), "a long, b long, c0 long, c1 long").groupBy("a", "b").agg(*sums("c0", "c1"))
