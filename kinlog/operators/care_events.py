@@ -264,6 +264,20 @@ def daily_care_event_counts(events: DataFrame, accepted: DataFrame | None = None
     )
 
 
+def research_cells(events: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Counts of consented events per pseudonym, day, type and missingness; one row without pseudonym counts the rest.
+
+    A person is named only by a pseudonym that is their only one and nobody else's.
+    """
+    pairs = subjects.where(F.col("pseudonym").rlike(r"(?U)\S")).select("patient_id", "pseudonym").distinct()
+    shared = pairs.groupBy("pseudonym").count().where("count > 1").select("pseudonym")
+    several = pairs.groupBy("patient_id").count().where("count > 1").select("patient_id")
+    names = pairs.join(shared, "pseudonym", "left_anti").join(several, "patient_id", "left_anti")
+    named = current_events(events, "research_aggregate").join(names, "patient_id", "left")
+    keys = [F.when(F.col("pseudonym").isNotNull(), F.col(c)).alias(c) for c in ("local_date", "event_type", "missingness")]
+    return named.groupBy("pseudonym", *keys).agg(F.count(F.lit(1)).alias("n_events"))
+
+
 # Caregiver observation contract: constants, enumerations and patterns.
 OBSERVATION_SCHEMA_VERSION = "caregiver-observation/v1"
 OBSERVATION_EVENT_TYPE = "caregiver_observation"

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinlog.functions import jsonv
 from kinlog.operators.care_events import export_care_events
+from kinlog.operators.ingest import decoded_key
 
 
 def _requests(spark, patient_ids: list[str]) -> DataFrame:
@@ -75,3 +77,24 @@ def verify_erasure(withdrawn_logs: DataFrame, patient_ids: list[str]) -> DataFra
     events = export_care_events(withdrawn_logs.drop("withdrawn") if "withdrawn" in withdrawn_logs.columns
                                 else withdrawn_logs)
     return events.join(req, "patient_id", "left_semi").select("event_id", "patient_id")
+
+
+def ownership(subject_id: int | None, patient_id: str | None) -> dict[str, Column]:
+    """Per stored table: whether a row belongs to the person. All comparisons are exact, and NULL means no."""
+    subject, patient = F.lit(subject_id).cast("bigint"), F.lit(patient_id).cast("string")
+    own_row = F.col("subject_id") == subject
+    own_path = lambda c: F.array_contains(F.split(c, "/", -1), patient)
+    folder = F.concat(F.lit("incoming/"), subject.cast("string"), F.lit("/"))
+    own_key = lambda key: key.startswith(folder) | key.startswith(F.concat(F.lit("review/"), folder))
+    event = jsonv.as_object(jsonv.parse(F.col("body")))
+    return {
+        "care_subjects": own_row, "sensor_payloads": own_row, "telemetry_history": own_row, "ledger_rows": own_row,
+        "ocr_documents": own_key(F.col("doc_key")),
+        "object_tags": own_key(F.col("object_key")),
+        "intake_notices": F.exists("records", lambda r: F.coalesce(own_key(decoded_key(r["s3"]["object"]["key"])), F.lit(False))),
+        "care_logs": F.col("patientId") == patient,
+        "care_events": jsonv.text_of(F.element_at(event, F.lit("patientId"))) == patient,
+        "care_records": own_path(F.col("record_path")),
+        "fhir_bundles": own_path(F.col("bundle_path")),
+        "derived_bundles": own_path(F.col("derived_path")),
+    }

@@ -9,8 +9,9 @@ from kinlog.functions.dates import local_time
 from kinlog.operators import care_events as C
 from kinlog.operators import erasure as E
 from kinlog.operators.ledger import with_log_date
-from kinlog.session import materialize, run_dir
+from kinlog.session import drop_intermediates, materialize, run_dir
 from kinlog.sources import LEDGER_COLUMNS, read_table
+from kinlog.sources.tables import table_path
 
 
 def export_events_job(logs: DataFrame, out_dir: str) -> DataFrame:
@@ -164,6 +165,51 @@ def consent_withdrawal(spark: SparkSession, tables_dir: str, subject: str | None
                           run_dir(spark, "consent_withdrawal"), enable, allow_nonsynthetic)
 
 
+def research_release_job(events: DataFrame, subjects: DataFrame, out_dir: str) -> DataFrame:
+    """Write the release table, then a log of how many events it holds and how many were left out; return the release.
+
+    Nothing that is written, intermediates included, holds an identity, free text or a time of day.
+    """
+    cells = materialize(C.research_cells(events, subjects))
+    released = F.col("pseudonym").isNotNull()
+    cells.where(released).write.mode("overwrite").parquet(f"{out_dir}/release")
+    total = lambda kind: F.coalesce(F.sum(F.when(kind, F.col("n_events"))), F.lit(0))
+    cells.agg(total(released).alias("released"), total(~released).alias("left_out")).write.mode("overwrite").parquet(f"{out_dir}/log")
+    return events.sparkSession.read.parquet(f"{out_dir}/release")
+
+
+def export_research_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return research_release_job(read_table(spark, tables_dir, "care_events"), read_table(spark, tables_dir, "care_subjects"),
+                                run_dir(spark, "export_research_release"))
+
+
+def erase_subject_job(spark: SparkSession, tables_dir: str, subject_id: int | None, out_dir: str) -> DataFrame:
+    """Write every table without one person's rows to ``out_dir/tables``, and report what was removed and kept.
+
+    Without ``subject_id`` the lowest one is taken. Tables that this session wrote between two steps may hold the
+    person's rows, so all of them are deleted too; read the results of earlier jobs first. The report is written last, so an
+    erasure without one isn't complete. The new tables can be erased from again.
+    """
+    subjects = spark.read.parquet(table_path(tables_dir, "care_subjects"))
+    chosen = F.col("subject_id") == subject_id if subject_id is not None else F.col("subject_id").isNotNull()
+    row = subjects.where(chosen).orderBy("subject_id").select("subject_id", "patient_id").first()
+    subject, patient = tuple(row) if row else (subject_id, None)
+    counts = []
+    for name, belongs in E.ownership(subject, patient).items():
+        table = spark.read.parquet(table_path(tables_dir, name))
+        table.where(~F.coalesce(belongs, F.lit(False))).write.mode("overwrite").parquet(table_path(f"{out_dir}/tables", name))
+        kept = spark.read.schema(table.schema).parquet(table_path(f"{out_dir}/tables", name)).count()
+        counts.append((name, table.count() - kept, kept))
+    drop_intermediates(spark)
+    report = spark.createDataFrame(counts, "table_name string, removed bigint, kept bigint").coalesce(1)
+    report.withColumn("subject_id", F.lit(subject).cast("bigint")).write.mode("overwrite").parquet(f"{out_dir}/completed")
+    return spark.read.parquet(f"{out_dir}/completed").drop("subject_id")
+
+
+def erase_subject_data(spark: SparkSession, tables_dir: str, subject_id: int | None = None) -> DataFrame:
+    return erase_subject_job(spark, tables_dir, subject_id, run_dir(spark, "erase_subject_data"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used to test the Spark jobs.
 WITHDRAWAL_IMPACT_SQL = r"""
 WITH per_log AS (

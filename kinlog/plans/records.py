@@ -122,3 +122,53 @@ def build_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replace_artifact_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     artifacts, _ = _daily_artifacts(_records(spark, tables_dir))
     return A.replace_artifact_set(artifacts, f"{run_dir(spark, 'replace_artifact_set')}/artifacts")
+
+
+def export_weekly_job(records: DataFrame, out_dir: str) -> DataFrame:
+    """Store bundle, facts and summary of every valid weekly record, then its manifest; return the manifests.
+
+    Each week has a folder of its own, ``out_dir/record_path=<path>``, with one folder per file name. Exporting a record
+    again replaces its files and touches no other week. A week that stopped halfway has no manifest, or one whose
+    digests don't fit.
+    """
+    checked = materialize(R.checked_records(records, "weekly"))
+    windows = materialize(W.weekly_windows(records, checked))
+    resources = materialize(R.with_fhir_columns(R.weekly_resources(records, checked)))
+    bodies = materialize(R.bundle_json(resources))
+    analyzed = materialize(B.analyze_entries(B.bundle_entries(bodies.select(F.col("record_path").alias("bundle_id"), "body"))))
+    readiness = materialize(W.weekly_readiness(records, analyzed, windows))
+    summary = W.weekly_grounded_summary(records, analyzed, windows, readiness, keep=materialize)
+
+    types = resources.groupBy("record_path", "resource_type").count().groupBy("record_path").agg(
+        F.sum("count").alias("resource_count"),
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("resource_type", "count")))).alias("type_counts"))
+    facts = B.citable_facts(analyzed).groupBy(F.col("bundle_id").alias("record_path")).agg(
+        F.array_sort(F.collect_list(F.struct("fact_id", "kind", "label", "status", "numbers"))).alias("facts"))
+    weeks = bodies.join(types, "record_path").join(readiness, "record_path").join(facts, "record_path", "left") \
+        .join(summary.select("record_path", F.col("verdict").alias("summary_status"), "errors", "texts", "citations"), "record_path", "left")
+    statements = F.arrays_zip(F.col("texts").alias("text"), F.col("citations").alias("fact_ids"))
+    contents = {
+        "fact-bundle.json": F.to_json(F.struct("status", "window_start", "window_end", "missing_dates", "gap_cells", "corrections", "facts")),
+        "weekly-summary.json": F.to_json(F.struct(F.col("summary_status").alias("status"), "errors", statements.alias("statements"))),
+    }
+    files = F.array(F.struct(F.concat(F.lit("bundle-"), F.col("bundle_id"), F.lit(".json")).alias("name"), F.col("body").alias("content")),
+                    *[F.struct(F.lit(name).alias("name"), text.alias("content")) for name, text in contents.items()])
+    weeks = materialize(weeks.select(
+        "record_path", "bundle_id", "resource_count", "type_counts", (F.col("event_facts") + F.col("aggregate_facts")).alias("fact_count"),
+        F.col("status").alias("fact_bundle_status"), "summary_status", files.alias("artifacts")))
+    if weeks.isEmpty():
+        digests = weeks.select("record_path", F.lit(None).cast("array<string>").alias("files"), F.lit(None).cast("map<string,string>").alias("digests"))
+    else:
+        artifacts = weeks.select("record_path", F.inline("artifacts"))
+        digests = A.write_files(artifacts, "record_path", out_dir).groupBy("record_path").agg(
+            F.array_sort(F.collect_list("name")).alias("files"),
+            F.map_from_entries(F.array_sort(F.collect_list(F.struct("name", "sha256")))).alias("digests"))
+    manifests = materialize(weeks.drop("artifacts").join(digests, "record_path"))
+    if not manifests.isEmpty():
+        A.write_files(manifests.select("record_path", F.lit("manifest.json").alias("name"), F.to_json(F.struct("*")).alias("content")),
+                      "record_path", out_dir)
+    return manifests
+
+
+def export_weekly_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_weekly_job(_records(spark, tables_dir), run_dir(spark, "export_weekly_dataset"))

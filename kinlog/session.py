@@ -64,6 +64,17 @@ def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
+_intermediates: list[str] = []  # every table that this process wrote between two steps
+
+
+def drop_intermediates(spark: SparkSession) -> None:
+    """Delete all tables that ``materialize`` wrote in this process. Results that still read them can't be read any more."""
+    while _intermediates:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_intermediates[-1])
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _intermediates.pop()
+
+
 def materialize(df):
     """Cut a shared lineage: write ``df`` as Parquet below the shared folder and read it back (eager).
 
@@ -73,5 +84,6 @@ def materialize(df):
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/kinlog-materialized/{uuid.uuid4().hex}"
+    _intermediates.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
