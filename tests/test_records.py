@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from kinlog.operators import artifacts as A
 from kinlog.operators import bundles as B
 from kinlog.operators import records as R
 from kinlog.operators import weekly as W
@@ -126,3 +127,9 @@ def test_canonical_json_is_byte_exact(spark):
     import hashlib
     assert plan.sha256 == hashlib.sha256(plan.content.encode("utf-8")).hexdigest()
     assert "bundle-synthetic-patient-9-2035-01-15.json" in arts
+
+
+def test_canonical_json_takes_few_texts_at_a_time(spark):
+    texts = spark.range(5).select(F.concat(F.lit('{"id":'), F.col("id").cast("string"), F.lit("}")).alias("t"))
+    plan = texts.select(A.canonical_json(F.col("t")))._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
