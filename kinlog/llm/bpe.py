@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from kinlog.llm.words import distinct_words, slices
 
 WORD_BPE = "word_bpe_49k.json"
+_SLICE = 2 << 20  # bytes of text encoded at once; the tables of words and ids take about fifteen times as much
 
 # Words of printable ASCII and Latin-1 letters. Their case, normal form and pieces need no Unicode tables.
 _PLAIN = "^[!-~À-ÖØ-öø-ÿ]{1,1000}$"
@@ -100,6 +101,13 @@ class WordEncoder:
         where = np.arange(ends[-1]) + np.repeat(starts[index] - ends[:-1], lengths)
         return table[where], ends[bounds]
 
+    def encode_rows(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """``doc_id`` and ``ids`` of a batch of any size, a few rows at a time to bound memory."""
+        for part in slices(batch, most=_SLICE):
+            ids, starts = self.encode(part.column("text"))
+            lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
+
 
 class SharedEncoder:
     """A vocabulary sent to the executors once; every Python worker builds its encoder from it once."""
@@ -126,10 +134,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                ids, starts = shared.get().encode(part.column("text"))
-                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
+            yield from shared.get().encode_rows(batch)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")

@@ -1,5 +1,9 @@
 """Encoding, id files and length tables against the tokenizers library, on odd texts made up here."""
 
+import tracemalloc
+from pathlib import Path
+
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -31,6 +35,18 @@ def test_ids_and_decoded_text_equal_the_library(docs, library):
         assert row.decoded == library.decode(expected, skip_special_tokens=False)
 
 
+def test_a_larger_batch_takes_no_more_memory():
+    encoder = bpe.WordEncoder(Path(bpe.tokenizer_file()).read_text(encoding="utf-8"))
+    peaks = []
+    for rows in (100, 400):
+        batch = pa.RecordBatch.from_pydict({"doc_id": [*range(rows)], "text": ["some plain words " * 1200] * rows})
+        tracemalloc.start()
+        assert sum(part.num_rows for part in encoder.encode_rows(batch)) == rows
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.3 * peaks[0]
+
+
 def test_id_files_hold_all_documents_in_order(spark, docs, library, tmp_path):
     varbyte.write_ids(docs.union(docs.limit(1).selectExpr("null", "'ab'", "n_tokens", "ids")), f"{tmp_path}/ids", end=2)
     rows = varbyte.read_ids(spark, f"{tmp_path}/ids").orderBy("file", "start").collect()
