@@ -112,6 +112,27 @@ def _near(one: str, other: str) -> Column:
     return (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles"))
 
 
+def _one_per_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Keep one of the rows with one ``doc_id``, and all without. ``ids`` has the ``doc_id`` of every row.
+
+    Only rows whose id is repeated are shuffled.
+    """
+    repeated = materialize(ids.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    return join_ids(docs, repeated, "left_anti").unionByName(join_ids(docs, repeated, "left_semi").dropDuplicates(["doc_id"]))
+
+
+def _side_by_side(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a``, ``b``, ``text_a`` and ``text_b`` of every pair.
+
+    The pairs go to the texts of ``a``. What is shuffled is one text for each pair, and each text of ``b`` once.
+    """
+    first = join_ids(texts, pairs.select(F.col("a").alias("doc_id"), "b")).select(F.col("doc_id").alias("a"), "b", F.col("text").alias("text_a"))
+    other = join_ids(texts, pairs.select(F.col("b").alias("doc_id")).distinct(), "left_semi").select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    return first.join(other, "b").select("a", "b", "text_a", "text_b")
+
+
 def _similar(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts are similar, by their whole sets of shingles."""
 
@@ -132,9 +153,8 @@ def _similar(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFram
     pairs = pairs.join(sketched.toDF("a", "x"), "a").join(sketched.toDF("b", "y"), "b").where(_near("x", "y")).select("a", "b")
     pairs = materialize(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialize(join_ids(docs.select(F.col("doc_id").cast("long"), "text"), ids).dropDuplicates(["doc_id"]))
-    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
+    texts = materialize(join_ids(docs.select(F.col("doc_id").cast("long"), "text"), ids))
+    return _side_by_side(pairs, _one_per_id(texts, texts)).mapInArrow(run, "a bigint, b bigint")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -186,10 +206,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """
     linked = materialize(link_similar(docs).select("doc_id", "component_id"))
     rest = join_ids(docs, linked.where("doc_id != component_id").select("doc_id").distinct(), "left_anti")
-    repeated = materialize(linked.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if not repeated.isEmpty():
-        rest = rest.join(repeated, "doc_id", "left_anti").unionByName(rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return rest.select(docs.columns)
+    return _one_per_id(rest, linked).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

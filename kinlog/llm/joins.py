@@ -11,7 +11,7 @@ SENT = 2_000_000  # rows of ids, about 100 MB, that are sent to every task
 
 
 def join_ids(docs: DataFrame, ids: DataFrame, how: str = "inner") -> DataFrame:
-    """Join ``docs`` with ``ids`` by ``doc_id``.
+    """Join ``docs`` with ``ids`` by ``doc_id``; ``ids`` may have other columns of numbers.
 
     The ids are counted first. Up to SENT of them go to every task, so that the texts stay where they are; beyond
     that both sides are shuffled.

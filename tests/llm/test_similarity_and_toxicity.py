@@ -45,6 +45,23 @@ def test_links_equal_those_of_all_pairs(spark):
     assert sorted(kept) == sorted(set(group))
 
 
+def test_pairs_get_their_texts_by_one_shuffle(spark):
+    texts = [" ".join(str(k) for k in range(50 * (i // 2), 50 * (i // 2) + 40 + i % 2)) for i in range(8)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    sketched = jaccard._sketches(docs).select("doc_id", F.struct("doc_id", "n_shingles", *jaccard._SKETCH).alias("own"))
+    pairs = spark.createDataFrame([(1, 0), (3, 2), (5, 4), (6, 0)], "a long, b long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables of any size
+    try:
+        similar = jaccard._similar(pairs, sketched, docs)
+        assert similar._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        assert sorted(map(tuple, similar.collect())) == [(1, 0), (3, 2), (5, 4)]
+        repeated = jaccard._similar(pairs, sketched, docs.union(docs))
+        assert sorted(map(tuple, repeated.collect())) == [(1, 0), (3, 2), (5, 4)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(5)
     rows = []
