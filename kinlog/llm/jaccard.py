@@ -6,7 +6,8 @@ differ is never above the number of shingles that differ. Similar texts differ i
 shingles, hence some of any larger number of blocks are equal: a join on blocks finds every similar pair.
 Texts of like size use the same number of blocks. Each text offers only as many blocks as it must, the
 rarest first, so that passages which many texts share bring few of them together. Pairs that meet must also
-have 1024-bit parity sketches of their whole sets whose Hamming distance allows for similarity.
+have parity sketches of their whole sets whose Hamming distance allows for similarity. These have 1024 bits,
+and long texts, whose parities there are as good as random, have a wide one with a bit or more for each shingle.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ SIMILARITY = 80  # per cent
 
 _COMMON = 1 << 22  # repeated shingles are counted under so many hash values
 _SMALL = 64  # up to this size, each shingle is a block of its own
-_SKETCH = [f"p{i}" for i in range(16)]  # parities of a whole text's shingles, 64 to a column
+_BITS = 1024
+_PARITIES = [f"p{i}" for i in range(_BITS // 64)]  # parities of a whole text's shingles, 64 to a column
+_SKETCH = [*_PARITIES, "wide"]
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -86,8 +89,24 @@ def block_keys(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def _parities(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """Whether each of ``bits`` (a power of two) classes of shingles has an odd number of them, 64 classes to a number."""
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _wide(shingles: np.ndarray) -> np.ndarray:
+    """Parities with at least one bit for each shingle; none for sets that the columns suffice for."""
+    size = len(shingles)
+    return _parities(shingles, 1 << (size - 1).bit_length()) if size > _BITS else np.zeros(0, np.int64)
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(np.concatenate(rows)))
+
+
 def _sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, two digests of the whole set, its parity sketch, and ``keys``."""
+    """``doc_id``, ``n_shingles``, two digests of the whole set, its parity sketches, and ``keys``."""
     levels = docs.sparkSession.sparkContext.broadcast(_levels(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,19 +115,32 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 sets = [*shingle_sets(part.column("text"))]
                 sums = [np.array([f(mix(s)) for s in sets], np.uint64).view(np.int64) for f in (np.sum, np.bitwise_xor.reduce)]
                 keys = [block_keys(s, levels.value).view(np.int64) for s in sets]
-                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(np.concatenate(keys)))
-                bits = [np.bincount((s & np.uint64(1023)).astype(np.int64), minlength=1024) & 1 for s in sets]
-                sketch = np.packbits(np.array(bits, np.uint8), axis=1).view(np.int64)
-                columns = [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums), *map(pa.array, sketch.T), lists]
+                sketch = np.array([_parities(s, _BITS) for s in sets])
+                lists = [_lists([_wide(s) for s in sets]), _lists(keys)]
+                columns = [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums), *map(pa.array, sketch.T), *lists]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "total", "parity", *_SKETCH, "keys"])
 
-    schema = f"doc_id bigint, n_shingles bigint, total bigint, parity bigint, {', '.join(f'{p} bigint' for p in _SKETCH)}, keys array<bigint>"
+    schema = f"doc_id bigint, n_shingles bigint, total bigint, parity bigint, {', '.join(f'{p} bigint' for p in _PARITIES)}, wide array<bigint>, keys array<bigint>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
 def _near(one: str, other: str) -> Column:
     """Whether sizes and sketches of two rows allow for similarity."""
-    differ = sum((F.bit_count(F.col(f"{one}.{p}").bitwiseXOR(F.col(f"{other}.{p}"))) for p in _SKETCH), F.lit(0))
+    sizes = [F.col(f"{x}.n_shingles") for x in (one, other)]
+    differ = sum((F.bit_count(F.col(f"{one}.{p}").bitwiseXOR(F.col(f"{other}.{p}"))) for p in _PARITIES), F.lit(0))
+    return (100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)) & ((100 + SIMILARITY) * differ <= (100 - SIMILARITY) * sum(sizes))
+
+
+def _near_in_full(one: str, other: str) -> Column:
+    """Whether the wide sketches, too, allow two rows that are ``_near`` to be similar.
+
+    Such rows differ little in size, so one sketch has twice the other's bits at most. Its halves are then laid on each other.
+    """
+    x, y = F.col(f"{one}.wide"), F.col(f"{other}.wide")
+    differing = lambda p, q: p.bitwiseXOR(q)
+    halved = lambda p, n: F.when(F.size(p) > n, F.zip_with(F.slice(p, 1, n), F.slice(p, n + 1, n), differing)).otherwise(p)
+    bits = F.zip_with(halved(x, F.size(y)), halved(y, F.size(x)), lambda p, q: F.bit_count(differing(p, q)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
     return (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles"))
 
 
@@ -150,7 +182,7 @@ def _similar(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFram
             if len(known) > 2_000:
                 known.clear()
 
-    pairs = pairs.join(sketched.toDF("a", "x"), "a").join(sketched.toDF("b", "y"), "b").where(_near("x", "y")).select("a", "b")
+    pairs = pairs.join(sketched.toDF("a", "x"), "a").join(sketched.toDF("b", "y"), "b").where(_near("x", "y")).where(_near_in_full("x", "y")).select("a", "b")
     pairs = materialize(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = materialize(join_ids(docs.select(F.col("doc_id").cast("long"), "text"), ids))
@@ -170,7 +202,8 @@ def link_similar(docs: DataFrame) -> DataFrame:
     classes = materialize(filled.groupBy("total", "parity", "n_shingles").agg(F.min("doc_id").alias("class_id")))
     ones = join_ids(filled, classes.select(F.col("class_id").alias("doc_id")), "left_semi")
     same = Window.partitionBy("key")
-    keys = ones.select("doc_id", F.explode("keys").alias("key"))
+    # Dealt out before the sums below are made up, so that only keys and ids are shuffled.
+    keys = ones.select(F.explode("keys").alias("key"), "doc_id").repartition("key")
     # A passage that several texts share gives them many equal blocks. Blocks with the same texts are told by two sums
     # of hashes, and one of them is enough. (Sums of 32-bit numbers have room for two billion texts.)
     digest = F.xxhash64("doc_id")
@@ -187,7 +220,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     placed = shared.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     placed = placed.select("*", F.min("component").over(same).alias("least"), F.max("component").over(same).alias("most"))
     # The whole sketch decides inside the join, so texts that are alike only in part make no pairs.
-    apart = placed.where("least != most and doc_id != hub_id").select("key", "component", "doc_id").join(sketched.select("doc_id", "own.n_shingles", *(f"own.{p}" for p in _SKETCH)), "doc_id")
+    apart = placed.where("least != most and doc_id != hub_id").select("key", "component", "doc_id").join(sketched.select("doc_id", "own.n_shingles", *(f"own.{p}" for p in _PARITIES)), "doc_id")
     meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _near("x", "y")
     pairs = apart.alias("x").join(apart.alias("y"), meet).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     more = materialize(_similar(pairs, sketched, docs))

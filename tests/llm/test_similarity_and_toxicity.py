@@ -62,6 +62,22 @@ def test_pairs_get_their_texts_by_one_shuffle(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_long_texts_are_told_apart_by_their_wide_sketches(spark):
+    rng = random.Random(8)
+    base = [str(rng.randrange(10**9)) for _ in range(3000)]
+    edited = lambda size, edits: " ".join("x" if i % 100 == 5 and i < 100 * edits else w for i, w in enumerate(base[:size]))
+    texts = [edited(2040, 0), edited(2080, 20), edited(1010, 0), edited(1060, 5)]  # the sizes lie on both sides of a power of two
+    texts += [" ".join(str(rng.randrange(10**9)) for _ in range(3000)) for _ in range(4)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = jaccard._sketches(docs)
+    pairs = rows.alias("x").join(rows.alias("y"), (F.col("x.doc_id") < F.col("y.doc_id")) & jaccard._near("x", "y"))
+    ids = ["x.doc_id", "y.doc_id"]
+    unlike = {(a, b) for a in range(4, 8) for b in range(a + 1, 8)}
+    assert set(map(tuple, pairs.select(ids).collect())) == {(0, 1), (2, 3)} | unlike
+    assert set(map(tuple, pairs.where(jaccard._near_in_full("x", "y")).select(ids).collect())) == {(0, 1), (2, 3)}
+    assert {r.doc_id: r.component_id for r in jaccard.link_similar(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 5, 6: 6, 7: 7}
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(5)
     rows = []
