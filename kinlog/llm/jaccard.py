@@ -29,6 +29,9 @@ SIMILARITY = 80  # per cent
 
 _COMMON = 1 << 22  # repeated shingles are counted under so many hash values
 _SMALL = 64  # up to this size, each shingle is a block of its own
+_SLICE = 2 << 20  # bytes of text that are worked on at once
+_COUNTED = 32 << 20  # bytes of text among which repeated shingles are counted
+_KNOWN = 1 << 20  # shingles, 8 MB, that are kept for the next pairs
 _BITS = 1024
 _PARITIES = [f"p{i}" for i in range(_BITS // 64)]  # parities of a whole text's shingles, 64 to a column
 _SKETCH = [*_PARITIES, "wide"]
@@ -42,17 +45,17 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _levels(docs: DataFrame) -> np.ndarray:
-    """How common the shingles of each hash value are, as a power of two; 0 where no batch repeats one thrice.
+    """How common the shingles of each hash value are, as a power of two; 0 where no run of texts repeats one thrice.
 
     This only orders the blocks. Any order that all texts share gives the same links.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [x for part in slices(batch) for x in shingle_sets(part.column("text"))]
-            found, times = np.unique(np.concatenate(sets), return_counts=True)
-            often = times >= 3
-            yield pa.RecordBatch.from_arrays([pa.array((found[often] >> np.uint64(42)).astype(np.int64)), pa.array(times[often])], ["k", "n"])
+        for texts in (texts for batch in batches for texts in slices(batch, most=_COUNTED)):
+            seen = np.concatenate([x for part in slices(texts, most=_SLICE) for x in shingle_sets(part.column("text"))])
+            seen.sort()
+            found, times = np.unique(seen[2:][seen[2:] == seen[:-2]], return_counts=True)  # the third time and later ones
+            yield pa.RecordBatch.from_arrays([pa.array((found >> np.uint64(42)).astype(np.int64)), pa.array(times + 2)], ["k", "n"])
 
     table = docs.select("text").mapInArrow(run, "k bigint, n bigint").groupBy("k").agg(F.sum("n").alias("n")).toArrow()
     levels = np.zeros(_COMMON, np.uint8)
@@ -111,7 +114,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=_SLICE):
                 sets = [*shingle_sets(part.column("text"))]
                 sums = [np.array([f(mix(s)) for s in sets], np.uint64).view(np.int64) for f in (np.sum, np.bitwise_xor.reduce)]
                 keys = [block_keys(s, levels.value).view(np.int64) for s in sets]
@@ -165,28 +168,32 @@ def _side_by_side(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return first.join(other, "b").select("a", "b", "text_a", "text_b")
 
 
-def _similar(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts are similar, by their whole sets of shingles."""
+def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``a`` and ``b`` of the rows whose ``text_a`` and ``text_b`` are similar, by their whole sets of shingles.
+
+    Takes a few rows at a time, as a batch may hold many long texts.
+    """
+    known: dict[int, np.ndarray] = {}
+    for part in (part for batch in batches for part in slices(batch, "text_a", "text_b", most=_SLICE)):
+        ids, keep = [part.column(c).to_pylist() for c in "ab"], []
+        for side, column in zip(ids, ("text_a", "text_b")):
+            new = {x: i for i, x in enumerate(side) if x not in known}
+            known.update(zip(new, shingle_sets(part.column(column).take(pa.array(new.values(), pa.int64())))))
+        for a, b in zip(*ids):
+            both = len(np.intersect1d(known[a], known[b], assume_unique=True))
+            keep.append(100 * both >= SIMILARITY * (len(known[a]) + len(known[b]) - both))
+        yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        if sum(map(len, known.values())) > _KNOWN:
+            known.clear()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, np.ndarray] = {}
-        for batch in batches:
-            ids, keep = [batch.column(c).to_pylist() for c in "ab"], []
-            for side, column in zip(ids, ("text_a", "text_b")):
-                new = {x: i for i, x in enumerate(side) if x not in known}
-                known.update(zip(new, shingle_sets(batch.column(column).take(pa.array(new.values(), pa.int64())))))
-            for a, b in zip(*ids):
-                both = len(np.intersect1d(known[a], known[b], assume_unique=True))
-                keep.append(100 * both >= SIMILARITY * (len(known[a]) + len(known[b]) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-            if len(known) > 2_000:
-                known.clear()
 
+def _similar(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts are similar."""
     pairs = pairs.join(sketched.toDF("a", "x"), "a").join(sketched.toDF("b", "y"), "b").where(_near("x", "y")).where(_near_in_full("x", "y")).select("a", "b")
     pairs = materialize(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = materialize(join_ids(docs.select(F.col("doc_id").cast("long"), "text"), ids))
-    return _side_by_side(pairs, _one_per_id(texts, texts)).mapInArrow(run, "a bigint, b bigint")
+    return _side_by_side(pairs, _one_per_id(texts, texts)).mapInArrow(keep_similar, "a bigint, b bigint")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:

@@ -51,9 +51,9 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts have about ``most`` bytes, to bound memory."""
-    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
+def slices(batch: pa.RecordBatch, column: str = "text", *more: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts, in all columns named, have about ``most`` bytes, to bound memory."""
+    sizes = sum(np.asarray(pc.fill_null(pc.binary_length(batch.column(c)), 0), np.int64) for c in (column, *more))
     run = np.cumsum(sizes) // most
     edges = [0, *(np.flatnonzero(np.diff(run)) + 1), len(sizes)]
     for a, b in zip(edges, edges[1:]):

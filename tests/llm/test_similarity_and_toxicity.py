@@ -1,6 +1,7 @@
 """Near duplicates against all pairs, and toxicity on held-out texts, on random texts made up here."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -78,6 +79,22 @@ def test_long_texts_are_told_apart_by_their_wide_sketches(spark):
     assert {r.doc_id: r.component_id for r in jaccard.link_similar(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 5, 6: 6, 7: 7}
 
 
+def test_many_long_pairs_are_compared_in_little_memory():
+    rng = random.Random(9)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(10_000)) for _ in range(200)]
+    rows = {"a": range(1, 200), "b": range(199), "text_a": texts[1:], "text_b": texts[:-1]}
+    rows = {k: [*v, v[5]] for k, v in rows.items()}
+    rows["b"][-1], rows["text_b"][-1] = 500, rows["text_a"][-1] + " end"
+    batch = pa.RecordBatch.from_pydict(rows)
+    tracemalloc.start()
+    try:
+        found = [r for part in jaccard.keep_similar(iter([batch])) for r in part.to_pylist()]
+        assert tracemalloc.get_traced_memory()[1] < 48 << 20
+    finally:
+        tracemalloc.stop()
+    assert found == [{"a": 6, "b": 500}]
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(5)
     rows = []
