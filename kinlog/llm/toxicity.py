@@ -138,19 +138,18 @@ def _pair_counts(table: np.ndarray):
 
 
 def _neighbours(table: np.ndarray):
-    """Distinct pairs in each slice whose second word is listed: its place, and the first word."""
+    """Distinct pairs in each slice of a word that isn't listed and one that is: the place of the second, the hash of the first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 words, starts = word_hashes(part.column("text"))
                 at = _find(table, words)
-                pair = np.flatnonzero(_inside(starts, len(words)) & (at[1:] >= 0))
-                # Short numbers for listed words pack well in a shuffle.
-                left = np.where(at[pair] >= 0, at[pair], words[pair].view(np.int64))
+                pair = np.flatnonzero(_inside(starts, len(words)) & (at[:-1] < 0) & (at[1:] >= 0))
                 _, first = np.unique(_pair_keys(words)[pair] if len(pair) else words[:0], return_index=True)
-                first = first[np.lexsort([left[first], at[pair[first] + 1]])]
-                yield _batch("k n", at[pair[first] + 1], left[first])
+                pair = pair[first]
+                pair = pair[np.lexsort([words[pair], at[pair + 1]])]
+                yield _batch("k n", at[pair + 1], words[pair])
 
     return run
 
@@ -192,9 +191,14 @@ def train(docs: DataFrame, labels: DataFrame, part: Column) -> Model:
     table = table[order]
     words, starting = (np.stack([np.asarray(listed[n], float)[order] for n in names]) for names in (("c0", "c1"), ("t0", "t1")))
 
-    found = counted.select("text").mapInArrow(_neighbours(table), "k long, n long").distinct().groupBy("k").count().toArrow()
-    near = np.ones(len(table))
-    near[np.asarray(found["k"])] = np.asarray(found["count"])
+    pairs = counted.mapInArrow(_pair_counts(table), "a long, b long, c0 long, c1 long").groupBy("a", "b").agg(*sums("c0", "c1"))
+    pairs = materialize(pairs)
+    # Listed words before a word are in its pairs, so only the others are looked for in the texts.
+    others = counted.select("text").mapInArrow(_neighbours(table), "k long, n long").distinct()
+    near = np.zeros(len(table))
+    for found in (pairs.groupBy(F.col("b").alias("k")).count().toArrow(), others.groupBy("k").count().toArrow()):
+        near[np.asarray(found["k"])] += np.asarray(found["count"])
+    near = np.maximum(near, 1)
     # A word that isn't listed is rare, so it has about as many neighbours as texts. Every word also has an even share.
     shared = near / max(near.sum() + size.sum() - words.sum(), 1) + 1 / max(distinct, 1)
 
@@ -203,7 +207,6 @@ def train(docs: DataFrame, labels: DataFrame, part: Column) -> Model:
     left_over = np.full(2, 1 - kept.sum(axis=1).mean())
     single = kept + left_over[:, None] * shared
 
-    pairs = counted.mapInArrow(_pair_counts(table), "a long, b long, c0 long, c1 long").groupBy("a", "b").agg(*sums("c0", "c1"))
     pairs = pairs.where(_telling(share)).toArrow()
     a, b = np.asarray(pairs["a"]), np.asarray(pairs["b"])
     cases, followed = np.stack([np.asarray(pairs[n], float) for n in ("c0", "c1")]), starting + words + 1

@@ -128,6 +128,17 @@ def test_words_with_similar_hashes_are_told_apart(spark):
     assert np.array_equal(models[0].alone, models[1].alone)  # however the texts are split
 
 
+def test_pairs_of_listed_words_are_not_dealt_out_twice():
+    hashes = {w: toxicity.word_hashes(pa.array([w]))[0][0] for w in "abx"}
+    table = np.sort(np.array([hashes["a"], hashes["b"]]))
+    a, b = np.searchsorted(table, [hashes["a"], hashes["b"]])
+    batch = pa.RecordBatch.from_pydict({"text": ["a b a b", "x b", None, "", "B x", "A b"], "toxic": pa.array([1, 0, 1, 0, 0, 0], pa.int32())})
+    rows = lambda run: sorted(tuple(r.values()) for part in run(iter([batch])) for r in part.to_pylist())
+    assert rows(toxicity._pair_counts(table)) == sorted([(a, b, 1, 1), (b, a, 0, 1)])
+    assert rows(toxicity._neighbours(table)) == [(b, hashes["x"].view(np.int64))]
+    assert rows(toxicity._neighbours(table[:0])) == []
+
+
 def test_texts_marked_toxic_are_left_out(spark):
     none = np.zeros(0, np.uint64)
     model = toxicity.Model(none, np.zeros(1), np.zeros(1), none, np.zeros(1), np.array([np.log(0.4 / 0.6), 0, 0, 0]))
