@@ -116,3 +116,16 @@ def test_weekly_dataset_fits_its_manifest(spark, tmp_path):
     assert m.files == sorted(files) == ["bundle-synthetic-patient-9-week-2035-01-01.json", "fact-bundle.json", "weekly-summary.json"]
     assert m.digests == manifest["digests"] == {name: hashlib.sha256(content).hexdigest() for name, content in files.items()}
     assert len(json.loads(files["fact-bundle.json"])["facts"]) == 16 and len(json.loads(files["weekly-summary.json"])["statements"]) == 2
+
+
+def test_each_replaced_dataset_is_one_file_and_others_stay(spark, tmp_path):
+    path = f"{tmp_path}/artifacts"
+    rows = lambda *names: spark.createDataFrame([(d, n, "{}", "0") for d, n in names], "bundle_id string, name string, content string, sha256 string")
+    files = lambda dataset: len(glob.glob(f"{path}/dataset_id={dataset}/*.parquet"))
+    A.replace_artifact_set(rows(("p-1", "old"), ("p-2", "kept")), path)
+    produced = rows(("p-1", "a"), ("p-3", "a"), (None, "a")).union(rows(("p-1", "b"), ("p-1", "b"), ("p-3", None)))
+    found = [tuple(r) for r in A.replace_artifact_set(produced, path).select("dataset_id", "name").collect()]
+    assert sorted(found, key=str) == sorted([("p-1", "a"), ("p-1", "b"), ("p-1", "b"), ("p-3", "a"), ("p-3", None)], key=str)
+    assert [files(d) for d in ("p-1", "p-2", "p-3")] == [1, 1, 1]
+    assert [r.name for r in spark.read.parquet(path).where("dataset_id = 'p-2'").collect()] == ["kept"]
+    assert A.replace_artifact_set(produced.where("false"), path).isEmpty() and files("p-1") == 1
